@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
+from starmart.plans import categories, customers, reports, sellers, trends
 from starmart.plans.warehouse import RawWarehouse, refresh_warehouse as _refresh
 from starmart.plans.warehouse import warehouse_sql as _warehouse_sql
 from starmart.sources.raw import RawTables
@@ -125,3 +125,116 @@ def payment_share(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT
 
 def state_share(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
     return reports.state_share(warehouse(spark, raw_dir), year)
+
+
+# Revenue over time.
+def yearly_kpis_all_years(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.yearly_kpis_all_years(warehouse(spark, raw_dir))
+
+
+def monthly_revenue_all_years(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.monthly_revenue_all_years(warehouse(spark, raw_dir))
+
+
+def quarterly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.quarterly_revenue(warehouse(spark, raw_dir))
+
+
+def revenue_by_weekday(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
+    return trends.revenue_by_weekday(warehouse(spark, raw_dir), year)
+
+
+def weekend_revenue_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.weekend_revenue_split(warehouse(spark, raw_dir))
+
+
+def average_order_value_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.average_order_value_by_month(warehouse(spark, raw_dir))
+
+
+def cumulative_revenue_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.cumulative_revenue_by_year(warehouse(spark, raw_dir))
+
+
+def rolling_7day_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.rolling_7day_revenue(warehouse(spark, raw_dir))
+
+
+def month_over_month_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.month_over_month_growth(warehouse(spark, raw_dir))
+
+
+def year_over_year_growth_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return trends.year_over_year_growth_by_month(warehouse(spark, raw_dir))
+
+
+# Categories.
+def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return categories.category_revenue(warehouse(spark, raw_dir))
+
+
+def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return categories.top_products_per_category(warehouse(spark, raw_dir))
+
+
+def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return categories.freight_share_by_category(warehouse(spark, raw_dir))
+
+
+def category_pair_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return categories.category_pair_counts(warehouse(spark, raw_dir))
+
+
+def frequent_category_sets(spark: SparkSession, raw_dir: str,
+                           min_orders: int = categories.MIN_SET_ORDERS) -> DataFrame:
+    return categories.frequent_category_sets(warehouse(spark, raw_dir), min_orders)
+
+
+# Sellers.
+def top_sellers_by_revenue(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR,
+                           k: int = reports.TOP_K) -> DataFrame:
+    return sellers.top_sellers_by_revenue(warehouse(spark, raw_dir), year, k)
+
+
+def revenue_by_seller_state(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
+    return sellers.revenue_by_seller_state(warehouse(spark, raw_dir), year)
+
+
+def seller_customer_state_flows(spark: SparkSession, raw_dir: str,
+                                year: str = reports.DEFAULT_YEAR) -> DataFrame:
+    return sellers.seller_customer_state_flows(warehouse(spark, raw_dir), year)
+
+
+def seller_revenue_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sellers.seller_revenue_concentration(warehouse(spark, raw_dir))
+
+
+# Buyers.
+def repeat_customer_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.repeat_customer_rate(warehouse(spark, raw_dir))
+
+
+def customer_rfm(spark: SparkSession, raw_dir: str, as_of=customers.RFM_AS_OF) -> DataFrame:
+    return customers.customer_rfm(warehouse(spark, raw_dir), as_of)
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.cohort_retention(warehouse(spark, raw_dir))
+
+
+def new_vs_returning_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(warehouse(spark, raw_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, raw_dir: str,
+                             k: int = customers.TOP_CUSTOMERS) -> DataFrame:
+    return customers.top_customers_by_revenue(warehouse(spark, raw_dir), k)
+
+
+def customers_who_moved(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.customers_who_moved(RawTables(spark, raw_dir).customers)
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return customers.customer_address_history(raw.customers, raw.orders)

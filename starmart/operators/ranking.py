@@ -39,40 +39,47 @@ def global_rank(
     order: Sequence[Column],
     rank_col: str = "rank",
     running: dict[str, str] | None = None,
+    totals: bool = False,
 ) -> DataFrame:
     """Number all rows 1..n by ``order`` and add running sums, without a single-task window.
 
     ``Window.orderBy`` with no partition moves every row into one task. Here the rows are
     globally sorted instead (a range-partitioned, distributed sort); each sorted partition
     counts its rows and sums the ``running`` columns; a prefix over those per-partition totals
-    (one row per partition) gives each partition its offset; and the rank and running sums are
-    the offset plus a window inside the partition. ``order`` must break all ties.
-    ``running`` maps an output column to the input column it accumulates.
+    (one row per partition, so a small, bounded broadcast) gives each partition its offset;
+    and the rank and running sums are the offset plus a window inside the partition.
+    ``order`` must break all ties. ``running`` maps an output column to the input column it
+    accumulates; with ``totals`` each row also gets ``_total_<output>``, the grand total.
     """
     running = running or {}
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()
+    sorted_df = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
     )
-    totals = sorted_df.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(f"_t_{out}") for out, src in running.items()]
+    per_part = sorted_df.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(src).alias(f"_t_{out}") for out, src in running.items()],
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    everything = Window.partitionBy()
+    offsets = per_part.select(
         "_part",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[
             F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}")
             for out in running
         ],
+        *[
+            F.sum(f"_t_{out}").over(everything).alias(f"_total_{out}")
+            for out in (running if totals else {})
+        ],
     )
-    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = sorted_df.join(F.broadcast(offsets), "_part").select(
-        *[c for c in df.columns],
-        (F.col("_off") + F.row_number().over(Window.partitionBy("_part").orderBy("_pos"))).cast(
-            "int"
-        ).alias(rank_col),
-        *[(F.col(f"_o_{out}") + F.sum(src).over(inside)).alias(out) for out, src in running.items()],
+    in_part = Window.partitionBy("_part").orderBy("_pos")
+    upto = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sorted_df.join(F.broadcast(offsets), "_part").select(
+        *df.columns,
+        (F.col("_off") + F.row_number().over(in_part)).cast("int").alias(rank_col),
+        *[(F.col(f"_o_{out}") + F.sum(src).over(upto)).alias(out) for out, src in running.items()],
+        *[f"_total_{out}" for out in (running if totals else {})],
     )
-    return ranked

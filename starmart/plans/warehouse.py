@@ -105,16 +105,24 @@ class Warehouse:
         days = (self.calendar_end - self.calendar_start).days + 1
         return F.broadcast(cal) if days <= MAX_BROADCAST_DAYS else cal
 
-    def calendar_facts(self, kind: str = "sales", year: str | None = None) -> DataFrame:
-        """Fact rows whose date_key is a calendar day (of ``year`` if given), with the day's
-        calendar attributes (year, quarter, month, day, day_name, is_weekend).
+    def calendar_facts(
+        self, kind: str = "sales", year: str | None = None, before: dt.date | None = None
+    ) -> DataFrame:
+        """Fact rows whose date_key is a calendar day (of ``year`` if given, and before
+        ``before`` if given), with the day's calendar attributes (year, quarter, month, day,
+        day_name, is_weekend).
 
         The fact read is first narrowed to the calendar or the year at its source, then
         joined to the calendar, which has a known, small size and is broadcast.
         """
         lo, hi = self._window(year)
+        if before is not None:
+            hi = max(lo, min(hi, before))
         facts = self.sales(lo, hi) if kind == "sales" else self.payments(lo, hi)
-        return facts.join(self.calendar(year), "date_key")
+        cal = self.calendar(year)
+        if before is not None:
+            cal = cal.where(F.col("date_key") < F.lit(before))
+        return facts.join(cal, "date_key")
 
 
 @dataclass
