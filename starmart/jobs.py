@@ -13,7 +13,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import categories, customers, reports, sellers, trends
+from starmart.plans import (
+    categories,
+    customers,
+    delivery,
+    payments,
+    quality,
+    reports,
+    sellers,
+    trends,
+)
 from starmart.plans.warehouse import RawWarehouse, refresh_warehouse as _refresh
 from starmart.plans.warehouse import warehouse_sql as _warehouse_sql
 from starmart.sources.raw import RawTables
@@ -238,3 +247,82 @@ def customers_who_moved(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     return customers.customer_address_history(raw.customers, raw.orders)
+
+
+# Delivery.
+def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return delivery.delivery_performance(raw.orders, raw.customers)
+
+
+def delivery_days_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return delivery.delivery_days_by_state(raw.orders, raw.customers)
+
+
+def approx_delivery_days_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return delivery.approx_delivery_days_percentiles(raw.orders, raw.customers)
+
+
+def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
+                            min_orders: int = delivery.MIN_SELLER_ORDERS) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return delivery.late_delivery_by_seller(raw.orders, raw.items, min_orders)
+
+
+# Payments.
+def voucher_usage_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.voucher_usage_by_month(warehouse(spark, raw_dir))
+
+
+def installment_bands_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return payments.installment_bands_by_type(warehouse(spark, raw_dir))
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return payments.payment_reconciliation(raw.orders, raw.items, raw.payments)
+
+
+# Data quality.
+def quality_root(spark: SparkSession, raw_dir: str) -> str:
+    return scratch_dir(spark, "quality", input_tag(raw_dir))
+
+
+def raw_input_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count rule violations in the raw tables, store the report, and return it."""
+    path = f"{quality_root(spark, raw_dir)}/raw_input_quality_report"
+    quality.raw_input_quality_report(RawTables(spark, raw_dir)).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store clean and quarantined order lines as two tables; return the quarantined ones."""
+    raw = RawTables(spark, raw_dir)
+    clean, quarantined = quality.quarantine_order_items(
+        raw.items, raw.orders, raw.products, raw.sellers
+    )
+    root = quality_root(spark, raw_dir)
+    clean.write.mode("overwrite").parquet(f"{root}/order_items_clean")
+    quarantined.write.mode("overwrite").parquet(f"{root}/order_items_quarantine")
+    return spark.read.parquet(f"{root}/order_items_quarantine")
+
+
+def product_size_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.product_size_anomalies(RawTables(spark, raw_dir).products)
+
+
+def translation_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return quality.translation_coverage(raw.products, raw.category_translation)
+
+
+def order_timeline_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.order_timeline_violations(RawTables(spark, raw_dir).orders)
+
+
+def status_counts_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.status_counts_by_month(RawTables(spark, raw_dir).orders)
