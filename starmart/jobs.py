@@ -14,9 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import (
+    approx,
     categories,
     customers,
     delivery,
+    models,
     payments,
     quality,
     reports,
@@ -326,3 +328,30 @@ def order_timeline_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def status_counts_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.status_counts_by_month(RawTables(spark, raw_dir).orders)
+
+
+# Approximate answers.
+def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(warehouse(spark, raw_dir))
+
+
+def approx_order_value_quantiles_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles_by_state(warehouse(spark, raw_dir))
+
+
+def approx_top_products(spark: SparkSession, raw_dir: str, k: int = approx.TOP_PRODUCTS) -> DataFrame:
+    return approx.approx_top_products(warehouse(spark, raw_dir), k)
+
+
+# Models.
+def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.late_delivery_model(RawTables(spark, raw_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = models.SEGMENTS) -> DataFrame:
+    return models.customer_segments_kmeans(warehouse(spark, raw_dir), k)
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str,
+                             horizon: int = models.FORECAST_HORIZON) -> DataFrame:
+    return models.category_demand_forecast(warehouse(spark, raw_dir), horizon)
