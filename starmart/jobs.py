@@ -27,7 +27,8 @@ from starmart.plans import (
 )
 from starmart.plans.warehouse import RawWarehouse, refresh_warehouse as _refresh
 from starmart.plans.warehouse import warehouse_sql as _warehouse_sql
-from starmart.sources.raw import RawTables
+from starmart.sources.raw import RawTables, stream_path
+from starmart import streaming
 from starmart.sources.schemas import (
     PARTITION_COLUMN,
     PARTITIONED_TABLES,
@@ -355,3 +356,55 @@ def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = models.
 def category_demand_forecast(spark: SparkSession, raw_dir: str,
                              horizon: int = models.FORECAST_HORIZON) -> DataFrame:
     return models.category_demand_forecast(warehouse(spark, raw_dir), horizon)
+
+
+# Streaming builds over the raw folder: each runs until every arrived file is processed and
+# returns the table it keeps. Progress lives in a checkpoint beside the table, so running a
+# job again resumes it (and, with no new files, changes nothing).
+def stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
+    return scratch_dir(spark, "streams", name, input_tag(raw_dir))
+
+
+def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "fact_sales")
+    streaming.stream_fact_sales(
+        spark, stream_path(raw_dir, "order_items"), raw.orders, raw.customers,
+        f"{root}/table", f"{root}/checkpoint",
+    )
+    return spark.read.schema(WAREHOUSE_SCHEMAS["fact_sales"]).parquet(f"{root}/table")
+
+
+def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "fact_payments")
+    streaming.stream_fact_payments(
+        spark, stream_path(raw_dir, "order_payments"), raw.orders, raw.customers,
+        f"{root}/table", f"{root}/checkpoint",
+    )
+    return spark.read.schema(WAREHOUSE_SCHEMAS["fact_payments"]).parquet(f"{root}/table")
+
+
+def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from starmart.sources.schemas import RAW_SCHEMAS
+
+    root = stream_root(spark, raw_dir, "order_dedup")
+    streaming.stream_order_dedup(
+        spark, stream_path(raw_dir, "purchase_orders"), f"{root}/table", f"{root}/checkpoint"
+    )
+    return spark.read.schema(RAW_SCHEMAS["purchase_orders"]).parquet(f"{root}/table")
+
+
+def streaming_hourly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = stream_root(spark, raw_dir, "hourly_orders")
+    streaming.stream_hourly_orders(
+        spark, stream_path(raw_dir, "purchase_orders"), f"{root}/log", f"{root}/checkpoint"
+    )
+    return streaming.latest_rows(spark, f"{root}/log", ["window_start"])
+
+
+def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "daily_revenue")
+    streaming.stream_daily_revenue(
+        spark, stream_path(raw_dir, "order_items"), raw.orders, raw.customers,
+        f"{root}/log", f"{root}/checkpoint",
+    )
+    return streaming.latest_rows(spark, f"{root}/log", ["date_key"])
