@@ -255,17 +255,17 @@ def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Delivery.
 def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
-    return delivery.delivery_performance(raw.orders, raw.customers)
+    return delivery.delivery_performance(raw.orders, raw.unordered("customers"))
 
 
 def delivery_days_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
-    return delivery.delivery_days_by_state(raw.orders, raw.customers)
+    return delivery.delivery_days_by_state(raw.orders, raw.unordered("customers"))
 
 
 def approx_delivery_days_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
-    return delivery.approx_delivery_days_percentiles(raw.orders, raw.customers)
+    return delivery.approx_delivery_days_percentiles(raw.orders, raw.unordered("customers"))
 
 
 def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
@@ -306,7 +306,7 @@ def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store clean and quarantined order lines as two tables; return the quarantined ones."""
     raw = RawTables(spark, raw_dir)
     clean, quarantined = quality.quarantine_order_items(
-        raw.items, raw.orders, raw.products, raw.sellers
+        raw.items, raw.orders, raw.unordered("products"), raw.unordered("sellers")
     )
     root = quality_root(spark, raw_dir)
     clean.write.mode("overwrite").parquet(f"{root}/order_items_clean")
@@ -368,7 +368,7 @@ def stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
 def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "fact_sales")
     streaming.stream_fact_sales(
-        spark, stream_path(raw_dir, "order_items"), raw.orders, raw.customers,
+        spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
     )
     return spark.read.schema(WAREHOUSE_SCHEMAS["fact_sales"]).parquet(f"{root}/table")
@@ -377,7 +377,7 @@ def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "fact_payments")
     streaming.stream_fact_payments(
-        spark, stream_path(raw_dir, "order_payments"), raw.orders, raw.customers,
+        spark, stream_path(raw_dir, "order_payments"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
     )
     return spark.read.schema(WAREHOUSE_SCHEMAS["fact_payments"]).parquet(f"{root}/table")
@@ -404,7 +404,7 @@ def streaming_hourly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "daily_revenue")
     streaming.stream_daily_revenue(
-        spark, stream_path(raw_dir, "order_items"), raw.orders, raw.customers,
+        spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/log", f"{root}/checkpoint",
     )
     return streaming.latest_rows(spark, f"{root}/log", ["date_key"])

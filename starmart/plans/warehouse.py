@@ -159,11 +159,13 @@ class RawWarehouse(Warehouse):
         return self._dim("dim_seller", lambda: build_dim_seller(self.raw.sellers))
 
     def sales(self, start=None, end=None) -> DataFrame:
-        return build_fact_sales(self.raw.items, self.raw.orders, self.raw.customers, start, end)
+        return build_fact_sales(
+            self.raw.items, self.raw.orders, self.raw.unordered("customers"), start, end
+        )
 
     def payments(self, start=None, end=None) -> DataFrame:
         return build_fact_payments(
-            self.raw.payments, self.raw.orders, self.raw.customers, start, end
+            self.raw.payments, self.raw.orders, self.raw.unordered("customers"), start, end
         )
 
 

@@ -66,6 +66,15 @@ class RawTables:
             self._cache[name] = self._read(name)
         return self._cache[name]
 
+    def unordered(self, name: str) -> DataFrame:
+        """The raw table without ``src_order``, for uses where row order plays no part (the
+        scan then does not produce row positions)."""
+        key = f"{name}/unordered"
+        if key not in self._cache:
+            df = self._read(name)
+            self._cache[key] = df.drop(TABLE_ORDER) if TABLE_ORDER in df.columns else df
+        return self._cache[key]
+
     def _read(self, name: str) -> DataFrame:
         if self.fmt == "parquet":
             df = self.spark.read.parquet(self.path(name))
