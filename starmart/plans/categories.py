@@ -10,6 +10,7 @@ from starmart.functions import line_revenue, money_sum
 from starmart.plans.sql import CAL_SALES, REVENUE, with_tables
 from starmart.plans.sql import money_sum as sql_sum
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.storage import checkpointed
 
 TOP_PER_CATEGORY = 3
 
@@ -160,7 +161,7 @@ def frequent_category_sets(wh: Warehouse, min_orders: int = MIN_SET_ORDERS) -> D
     from pyspark.ml.fpm import FPGrowth
 
     schema = "categories array<string>, size int, orders bigint"
-    sets = order_categories(wh).select("categories")
+    sets = checkpointed(order_categories(wh).select("categories"))
     n = sets.count()
     min_orders = max(1, int(min_orders))
     if n == 0 or min_orders > n:

@@ -77,7 +77,9 @@ class RawTables:
 
     def _read(self, name: str) -> DataFrame:
         if self.fmt == "parquet":
-            df = self.spark.read.parquet(self.path(name))
+            # The declared schema spares a footer read per table for schema inference; the
+            # Parquet reader matches columns by name, so column order in files is free.
+            df = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
             if name in ORDERED_TABLES:
                 df = df.withColumn(
                     TABLE_ORDER,

@@ -12,24 +12,39 @@ from pyspark.sql.types import StructType
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_SCRATCH: dict[str, str] = {}
+
+
 def scratch_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder for this job's files.
 
     The folder is taken from ``spark.checkpoint.dir``. Only a local session without that
-    setting (a test or a laptop run) gets a fresh temporary folder, which is then recorded in
-    the session so later calls agree; on a cluster a missing setting is an error, because a
+    setting (a test or a laptop run) gets a fresh temporary folder, kept for the life of the
+    application so later calls agree; on a cluster a missing setting is an error, because a
     machine-local folder would not survive the loss of that machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = _LOCAL_SCRATCH.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="starmart-"))
     return "/".join([root.rstrip("/"), *parts])
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, its lineage cut.
+
+    For inputs that an algorithm reads many times (iterative model fitting): later passes
+    read the saved files instead of re-running the plan, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(scratch_dir(df.sparkSession, "rdd-checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def input_tag(*paths: str) -> str:
     """A short stable tag naming a set of inputs, so outputs of different inputs never mix."""
     return hashlib.sha1("\n".join(paths).encode()).hexdigest()[:12]

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import line_revenue
 from starmart.plans.facts import delivered_orders
+from starmart.sources.storage import checkpointed
 from starmart.streaming.sinks import read_raw_stream, run_to_end, update_log_writer
 
 
@@ -19,12 +20,7 @@ def _resolved(orders: DataFrame, customers: DataFrame) -> DataFrame:
     checkpointed (reliably, to the session's checkpoint folder) instead of being rebuilt,
     with two shuffles, for each batch.
     """
-    spark = orders.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        from starmart.sources.storage import scratch_dir
-
-        spark.sparkContext.setCheckpointDir(scratch_dir(spark, "rdd-checkpoints"))
-    return delivered_orders(orders, customers).checkpoint(eager=True)
+    return checkpointed(delivered_orders(orders, customers))
 
 
 def stream_fact_sales(
