@@ -71,16 +71,16 @@ class RawTables:
         scan then does not produce row positions)."""
         key = f"{name}/unordered"
         if key not in self._cache:
-            df = self._read(name)
-            self._cache[key] = df.drop(TABLE_ORDER) if TABLE_ORDER in df.columns else df
+            self._cache[key] = self._read(name, ordered=False)
         return self._cache[key]
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, ordered: bool = True) -> DataFrame:
+        ordered = ordered and name in ORDERED_TABLES
         if self.fmt == "parquet":
             # The declared schema spares a footer read per table for schema inference; the
             # Parquet reader matches columns by name, so column order in files is free.
             df = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
-            if name in ORDERED_TABLES:
+            if ordered:
                 df = df.withColumn(
                     TABLE_ORDER,
                     F.struct(
@@ -96,7 +96,7 @@ class RawTables:
                 .option("inferSchema", False)
                 .csv(self.path(name))
             )
-            if name in ORDERED_TABLES:
+            if ordered:
                 df = df.withColumn(
                     TABLE_ORDER,
                     F.struct(
