@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import (
     approx,
+    baskets,
     categories,
     customers,
     delivery,
@@ -180,7 +181,11 @@ def year_over_year_growth_by_month(spark: SparkSession, raw_dir: str) -> DataFra
     return trends.year_over_year_growth_by_month(warehouse(spark, raw_dir))
 
 
-# Categories.
+# Baskets and categories.
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.basket_size_distribution(warehouse(spark, raw_dir))
+
+
 def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return categories.category_revenue(warehouse(spark, raw_dir))
 

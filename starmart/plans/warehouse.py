@@ -226,7 +226,7 @@ def refresh_warehouse(
     wh = RawWarehouse(spark=spark, raw=raw, calendar_start=as_date(calendar_start),
                       calendar_end=as_date(calendar_end))
     if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{root.rstrip('/')}'")
     counts = []
     for name in TABLES:
         path = f"{root.rstrip('/')}/{name}"
@@ -255,3 +255,16 @@ def warehouse_sql(wh: Warehouse, text: str, args: dict | None = None) -> DataFra
     for name in TABLES:
         wh.table(name).createOrReplaceTempView(name)
     return wh.spark.sql(text, args=args)
+
+
+def _refresh_counts_sql() -> str:
+    from starmart.plans.sql import TABLE_SQL
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({TABLE_SQL[name]})"
+        for name in TABLES
+    )
+
+
+# Reference SQL (DuckDB, raw tables as views): the rows each table of a refresh holds.
+REFRESH_WAREHOUSE_SQL = _refresh_counts_sql()

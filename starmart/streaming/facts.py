@@ -16,11 +16,11 @@ from starmart.streaming.sinks import read_raw_stream, run_to_end, update_log_wri
 def _resolved(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders resolved to (order_id, person, date_key), cut from their lineage.
 
-    The static side is the same for every micro-batch, so it is computed once and
-    checkpointed (reliably, to the session's checkpoint folder) instead of being rebuilt,
-    with two shuffles, for each batch.
+    The static side is the same for every micro-batch, so it is computed once,
+    hash-partitioned on order_id (the join key) and checkpointed (reliably, to the session's
+    checkpoint folder) instead of being rebuilt, with two shuffles, for each batch.
     """
-    return checkpointed(delivered_orders(orders, customers))
+    return checkpointed(delivered_orders(orders, customers).repartition("order_id"))
 
 
 def stream_fact_sales(

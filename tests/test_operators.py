@@ -42,3 +42,34 @@ def test_top_k_breaks_ties_by_the_given_order(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1), ("d", 3)], "n string, c int")
     got = top_k(df, [F.desc("c"), F.asc("n")], 2, rank_col="rank").collect()
     assert [(r.n, r.rank) for r in got] == [("d", 1), ("a", 2)]
+
+
+def test_csv_keep_last_survives_file_splits(spark, tmp_path):
+    from starmart.plans.dimensions import build_dim_seller
+    from starmart.sources.raw import RawTables
+
+    # made-up sellers: 400 ids, each written 50 times with a changing city
+    lines = ["seller_id,seller_zip_code_prefix,seller_city,seller_state"]
+    last = {}
+    for i in range(20000):
+        sid = f"s{i % 400:03d}"
+        city = f"city {i}"
+        lines.append(f"{sid},{i % 90000:05d},{city},SP")
+        last[sid] = city.title()
+    (tmp_path / "sellers.csv").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        raw = RawTables(spark, str(tmp_path), fmt="csv")
+        assert raw.sellers.rdd.getNumPartitions() > 10
+        got = {r.seller_id: r.city for r in build_dim_seller(raw.sellers).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == last
+
+
+def test_copies_spread_in_chunks(spark):
+    from starmart.plans.quality import _copies
+
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 250)], "k string, n int")
+    got = _copies(df.select("k", "n"), F.col("n"), chunk=3).groupBy("k").count().collect()
+    assert {r.k: r["count"] for r in got} == {"a": 7, "b": 1, "c": 250}
