@@ -36,7 +36,7 @@ from starmart.sources.schemas import (
     SORT_KEYS,
     WAREHOUSE_SCHEMAS,
 )
-from starmart.sources.storage import input_tag, scratch_dir, write_table
+from starmart.sources.storage import input_tag, save_replacing, scratch_dir, write_table
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -301,9 +301,7 @@ def quality_root(spark: SparkSession, raw_dir: str) -> str:
 def raw_input_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count rule violations in the raw tables, store the report, and return it."""
     path = f"{quality_root(spark, raw_dir)}/raw_input_quality_report"
-    quality.raw_input_quality_report(RawTables(spark, raw_dir)).coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(path)
+    save_replacing(quality.raw_input_quality_report(RawTables(spark, raw_dir)).coalesce(1), path)
     return spark.read.parquet(path)
 
 
@@ -314,8 +312,8 @@ def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
         raw.items, raw.orders, raw.unordered("products"), raw.unordered("sellers")
     )
     root = quality_root(spark, raw_dir)
-    clean.write.mode("overwrite").parquet(f"{root}/order_items_clean")
-    quarantined.write.mode("overwrite").parquet(f"{root}/order_items_quarantine")
+    save_replacing(clean, f"{root}/order_items_clean")
+    save_replacing(quarantined, f"{root}/order_items_quarantine")
     return spark.read.parquet(f"{root}/order_items_quarantine")
 
 

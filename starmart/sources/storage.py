@@ -16,7 +16,7 @@ _LOCAL_SCRATCH: dict[str, str] = {}
 
 
 def scratch_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint folder for this job's files.
+    """A folder under ``<checkpoint folder>/starmart`` for this job's files.
 
     The folder is taken from ``spark.checkpoint.dir``. Only a local session without that
     setting (a test or a laptop run) gets a fresh temporary folder, kept for the life of the
@@ -29,7 +29,7 @@ def scratch_dir(spark: SparkSession, *parts: str) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this job")
         root = _LOCAL_SCRATCH.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="starmart-"))
-    return "/".join([root.rstrip("/"), *parts])
+    return "/".join([root.rstrip("/"), "starmart", *parts])
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -70,6 +70,33 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+TABLE_MARKER = "_starmart_table"
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a non-empty folder that this library did not write as a table.
+
+    Replacing a table deletes the folder's files; a marker file left by :func:`write_table`
+    shows that the folder holds nothing else.
+    """
+    if list_names(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/{TABLE_MARKER}"):
+        raise RuntimeError(f"refusing to replace {path}: it is not a table written by starmart")
+
+
+def save_replacing(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing what an earlier run of this library
+    wrote there (and only that; see :func:`check_replaceable`)."""
+    spark = df.sparkSession
+    check_replaceable(spark, path)
+    df.write.mode("overwrite").parquet(path)
+    _touch(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
+
+
 def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Columns of ``schema`` by name, cast to its types; a null in a non-null column fails.
 
@@ -105,6 +132,8 @@ def write_table(
     number of rows written, counted while writing after the range repartition (placed before
     it, the sampling pass would be counted too).
     """
+    spark = df.sparkSession
+    check_replaceable(spark, path)
     out = conform(df, schema, table)
     if partition_exprs:
         out = out.withColumns(partition_exprs)
@@ -115,4 +144,5 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _touch(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
     return int(obs.get["rows"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.sources.schemas import RAW_SCHEMAS
+from starmart.sources.storage import save_replacing
 
 BATCH_COLUMN = "batch_id"
 
@@ -40,7 +41,7 @@ def update_log_writer(path: str):
     its own folder, so the log never holds a batch twice."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        save_replacing(batch, f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     return write
 

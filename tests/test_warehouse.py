@@ -112,3 +112,16 @@ def test_warehouse_sql_binds_parameters(spark):
         wh, "SELECT COUNT(*) AS n FROM dim_date WHERE year = :y", {"y": "2016"}
     ).first().n
     assert got == 366
+
+
+def test_write_refuses_to_replace_foreign_folder(spark, tmp_path):
+    foreign = tmp_path / "not_a_table"
+    foreign.mkdir()
+    (foreign / "notes.txt").write_text("kept")
+    df = spark.createDataFrame([("u1", "1", "C", "S")], "customer_id string, zip_code string, city string, state string")
+    with pytest.raises(RuntimeError, match="refusing to replace"):
+        write_table(df, str(foreign), WAREHOUSE_SCHEMAS["dim_customer"], "dim_customer", ("customer_id",))
+    assert (foreign / "notes.txt").read_text() == "kept"
+    ours = str(tmp_path / "dim_customer")
+    assert write_table(df, ours, WAREHOUSE_SCHEMAS["dim_customer"], "dim_customer", ("customer_id",)) == 1
+    assert write_table(df, ours, WAREHOUSE_SCHEMAS["dim_customer"], "dim_customer", ("customer_id",)) == 1
