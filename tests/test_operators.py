@@ -73,3 +73,29 @@ def test_copies_spread_in_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 250)], "k string, n int")
     got = _copies(df.select("k", "n"), F.col("n"), chunk=3).groupBy("k").count().collect()
     assert {r.k: r["count"] for r in got} == {"a": 7, "b": 1, "c": 250}
+
+
+def test_neighbours_match_lag_and_lead_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from starmart.operators.sequence import neighbours
+
+    rnd = random.Random(11)
+    data = [(f"g{rnd.randrange(30)}", i, rnd.randrange(5)) for i in range(2000)]
+    data += [("hot", 10_000 + i, i % 3) for i in range(3000)]  # one group with most rows
+    df = spark.createDataFrame(data, "g string, t int, v int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = neighbours(df, "g", "t", ["v"])
+        assert got.select("g").rdd.getNumPartitions() > 1
+        got = {(r.g, r.t): (r._prev, r._next) for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    w = Window.partitionBy("g").orderBy("t")
+    want = df.select(
+        "g", "t", F.lag(F.struct("t", "v")).over(w).alias("p"), F.lead(F.struct("t", "v")).over(w).alias("n")
+    )
+    for r in want.collect():
+        p, n = got[(r.g, r.t)]
+        assert (p is None and r.p is None) or tuple(p) == tuple(r.p)
+        assert (n is None and r.n is None) or tuple(n) == tuple(r.n)
