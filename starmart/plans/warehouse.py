@@ -242,6 +242,8 @@ def refresh_warehouse(
         if namespace:
             spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
             spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+            if partition_by:
+                spark.catalog.recoverPartitions(f"{namespace}.{name}")
         counts.append((name, n))
     return counts
 

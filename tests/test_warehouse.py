@@ -125,3 +125,9 @@ def test_write_refuses_to_replace_foreign_folder(spark, tmp_path):
     ours = str(tmp_path / "dim_customer")
     assert write_table(df, ours, WAREHOUSE_SCHEMAS["dim_customer"], "dim_customer", ("customer_id",)) == 1
     assert write_table(df, ours, WAREHOUSE_SCHEMAS["dim_customer"], "dim_customer", ("customer_id",)) == 1
+
+
+def test_refresh_registers_readable_tables(spark, tmp_path):
+    counts = refresh_warehouse(RawTables(spark, raw_dir("sf0.001")), str(tmp_path), namespace="starmart_check")
+    for name, n in counts:
+        assert spark.table(f"starmart_check.{name}").count() == n
