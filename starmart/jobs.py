@@ -226,6 +226,11 @@ def seller_revenue_concentration(spark: SparkSession, raw_dir: str) -> DataFrame
     return sellers.seller_revenue_concentration(warehouse(spark, raw_dir))
 
 
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = warehouse(spark, raw_dir)
+    return sellers.seller_scorecard(wh, wh.raw.orders)
+
+
 # Buyers.
 def repeat_customer_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.repeat_customer_rate(warehouse(spark, raw_dir))

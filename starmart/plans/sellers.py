@@ -128,3 +128,55 @@ SELECT seller_id,
          / CAST(SUM(rev) OVER () AS DOUBLE) AS cumulative_share
 FROM per
 """
+
+
+def seller_scorecard(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month ('yyyy-MM') of calendar facts: revenue, lines and
+    distinct orders, and for those orders that have a delivery date (from the raw
+    ``orders``, copies counted once) how many were delivered, how many late, the late rate
+    and the mean days from purchase to delivery. Months without dated deliveries show 0
+    delivered and null rate and days.
+
+    Sales and deliveries are both aggregated per (seller, month) before they meet, so a
+    dominant seller is combined on the map side.
+    """
+    from starmart.functions import month_text
+    from starmart.plans.delivery import delivered_with_dates
+
+    f = wh.calendar_facts("sales").withColumn("month", month_text("date_key"))
+    sales = f.groupBy("seller_id", "month").agg(
+        money_sum(line_revenue()).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    pairs = f.select("seller_id", "month", "order_id").distinct()
+    dated = delivered_with_dates(orders).select("order_id", "late", "seconds")
+    deliveries = pairs.join(dated, "order_id").groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("_d"), F.sum("late").alias("_l"), F.sum("seconds").alias("_s")
+    )
+    delivered = F.coalesce(F.col("_d"), F.lit(0)).cast("bigint")
+    return sales.join(deliveries, ["seller_id", "month"], "left").select(
+        "seller_id", "month", "revenue", "lines", "orders",
+        delivered.alias("delivered"),
+        F.coalesce(F.col("_l"), F.lit(0)).cast("bigint").alias("late"),
+        (F.col("_l") / F.col("_d")).alias("late_rate"),
+        (F.col("_s") / (F.col("_d") * 86400.0)).alias("avg_delivery_days"),
+    )
+
+
+SELLER_SCORECARD_SQL = with_tables("fact_sales", "dim_date") + f"""
+, f AS (SELECT f.*, strftime(f.date_key, '%Y-%m') AS month FROM {CAL_SALES}),
+sales AS (SELECT seller_id, month, {sql_sum(REVENUE)} AS revenue, COUNT(*) AS lines,
+                 COUNT(DISTINCT order_id) AS orders FROM f GROUP BY seller_id, month),
+dated AS (SELECT DISTINCT order_id,
+                 CASE WHEN order_delivered_customer_date > order_estimated_delivery_date THEN 1 ELSE 0 END AS late,
+                 date_diff('second', order_purchase_timestamp, order_delivered_customer_date) AS seconds
+          FROM purchase_orders
+          WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL),
+deliveries AS (SELECT p.seller_id, p.month, COUNT(*) AS d, SUM(dated.late) AS l, SUM(dated.seconds) AS s
+               FROM (SELECT DISTINCT seller_id, month, order_id FROM f) p JOIN dated USING (order_id)
+               GROUP BY p.seller_id, p.month)
+SELECT sales.seller_id, sales.month, revenue, lines, orders, COALESCE(d, 0) AS delivered,
+       COALESCE(l, 0) AS late, l / d AS late_rate, s / (d * 86400.0) AS avg_delivery_days
+FROM sales LEFT JOIN deliveries USING (seller_id, month)
+"""
