@@ -60,3 +60,24 @@ def test_order_streams_count_each_order_once(spark, tmp_path):
     assert_same_rows(
         rows_of(hourly.select("window_start", "orders")), rows_of(want)
     )
+
+
+def test_daily_revenue_stream_across_batches_and_restart(spark, tmp_path):
+    from starmart.functions import line_revenue
+
+    raw = RawTables(spark, raw_dir("odd"))
+    landing = str(tmp_path / "landing")
+    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    for i, chunk in enumerate(_chunks(raw.items, 3)):
+        chunk.coalesce(1).write.parquet(f"{landing}/part{i:03d}")
+        streaming.stream_daily_revenue(
+            spark, f"{landing}/*", raw.orders, raw.customers, log, ckpt, max_files_per_trigger=1
+        )
+    got = rows_of(streaming.latest_rows(spark, log, ["date_key"]))
+    facts = build_fact_sales(raw.items, raw.orders, raw.customers)
+    want = rows_of(
+        facts.groupBy("date_key").agg(
+            F.sum(line_revenue()).cast("double").alias("revenue"), F.count(F.lit(1)).alias("lines")
+        )
+    )
+    assert_same_rows(got, want)

@@ -131,3 +131,11 @@ def test_refresh_registers_readable_tables(spark, tmp_path):
     counts = refresh_warehouse(RawTables(spark, raw_dir("sf0.001")), str(tmp_path), namespace="starmart_check")
     for name, n in counts:
         assert spark.table(f"starmart_check.{name}").count() == n
+
+
+def test_missing_raw_column_fails(spark, tmp_path):
+    # made-up export whose sellers file lacks the state column
+    (tmp_path / "sellers.csv").write_text("seller_id,seller_zip_code_prefix,seller_city\ns1,01000,campinas\n")
+    raw = RawTables(spark, str(tmp_path), fmt="csv")
+    with pytest.raises(Exception, match="seller_state"):
+        raw.sellers.collect()
