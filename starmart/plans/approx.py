@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import line_revenue
 from starmart.operators import top_k
+from starmart.plans.sql import with_tables
 from starmart.plans.warehouse import Warehouse
 
 DISTINCT_RSD = 0.01
@@ -61,3 +62,10 @@ def approx_top_products(wh: Warehouse, k: int = TOP_PRODUCTS) -> DataFrame:
     """
     counts = wh.sales().groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
     return top_k(counts, [F.desc("lines_estimate"), F.asc("product_id")], k)
+
+
+# Reference SQL for approx_top_products, whose counts are exact (ties by product_id).
+APPROX_TOP_PRODUCTS_SQL = with_tables("fact_sales") + """
+SELECT product_id, COUNT(*) AS lines_estimate FROM fact_sales
+GROUP BY product_id ORDER BY lines_estimate DESC, product_id LIMIT 20
+"""
