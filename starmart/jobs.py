@@ -12,7 +12,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart import streaming
 from starmart.plans import (
     approx,
     baskets,
@@ -26,18 +28,18 @@ from starmart.plans import (
     sellers,
     trends,
 )
-from starmart.plans.warehouse import RawWarehouse, refresh_warehouse as _refresh
+from starmart.plans.warehouse import RawWarehouse
+from starmart.plans.warehouse import refresh_warehouse as _refresh
 from starmart.plans.warehouse import warehouse_sql as _warehouse_sql
 from starmart.sources.raw import RawTables, stream_path
-from starmart import streaming
 from starmart.sources.schemas import (
     PARTITION_COLUMN,
     PARTITIONED_TABLES,
+    RAW_SCHEMAS,
     SORT_KEYS,
     WAREHOUSE_SCHEMAS,
 )
 from starmart.sources.storage import input_tag, save_replacing, scratch_dir, write_table
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -392,8 +394,6 @@ def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from starmart.sources.schemas import RAW_SCHEMAS
-
     root = stream_root(spark, raw_dir, "order_dedup")
     streaming.stream_order_dedup(
         spark, stream_path(raw_dir, "purchase_orders"), f"{root}/table", f"{root}/checkpoint"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.plans import reports, trends
 from starmart.plans.warehouse import RawWarehouse, StoredWarehouse, refresh_warehouse, warehouse_sql
