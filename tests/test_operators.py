@@ -99,3 +99,22 @@ def test_neighbours_match_lag_and_lead_with_a_hot_group(spark):
         p, n = got[(r.g, r.t)]
         assert (p is None and r.p is None) or tuple(p) == tuple(r.p)
         assert (n is None and r.n is None) or tuple(n) == tuple(r.n)
+
+
+def test_neighbours_skip_empty_partitions(spark):
+    from starmart.operators.sequence import neighbours
+
+    data = [("a", 1, 10), ("a", 5, 11), ("b", 2, 12), ("a", 9, 13), ("c", 1, 14)]
+    df = spark.createDataFrame(data, "g string, t int, v int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = {(r.g, r.t): (r._prev, r._next) for r in neighbours(df, "g", "t", ["v"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got[("a", 1)] == (None, (5, 11))
+    assert got[("a", 5)] == ((1, 10), (9, 13))
+    assert got[("a", 9)] == ((5, 11), None)
+    assert got[("b", 2)] == (None, None)
+    assert got[("c", 1)] == (None, None)
