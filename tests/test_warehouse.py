@@ -138,3 +138,38 @@ def test_missing_raw_column_fails(spark, tmp_path):
     raw = RawTables(spark, str(tmp_path), fmt="csv")
     with pytest.raises(Exception, match="seller_state"):
         raw.sellers.collect()
+
+
+def test_hot_customer_record_is_split_by_skew_join(spark):
+    import datetime as dt
+
+    from starmart.plans.facts import delivered_orders
+
+    # made-up orders: one shared record holds a third of them
+    orders = spark.createDataFrame(
+        [(f"o{i}", "guest" if i % 3 == 0 else f"c{i % 5000}", "delivered", dt.datetime(2018, 1, 1 + i % 28))
+         for i in range(30000)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz",
+    )
+    customers = spark.createDataFrame(
+        [("guest", "u-guest")] + [(f"c{i}", f"u{i}") for i in range(5000)],
+        "customer_id string, customer_unique_id string",
+    )
+    confs = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    try:
+        df = delivered_orders(orders, customers)
+        assert df.count() == 30000
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in confs:
+            spark.conf.unset(k)
+    assert "SortMergeJoin(skew=true)" in plan
