@@ -153,3 +153,14 @@ def test_forecast_matches_least_squares(spark):
         for _, r in grp.iterrows():
             want = max(0.0, a + b * (models.HISTORY_MONTHS + r.months_ahead))
             assert abs(r.forecast_lines - want) < 1e-6
+
+
+def test_segments_are_a_kmeans_fixed_point(spark):
+    wh = RawWarehouse.of(spark, raw_dir("sf0.01"))
+    seg = models.customer_segments_kmeans(wh).toPandas()
+    x = np.log1p(seg[["recency_days", "frequency", "monetary"]].astype(float).values)
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = seg["segment"].values
+    centres = np.stack([x[labels == s].mean(axis=0) for s in range(models.SEGMENTS)])
+    nearest = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == labels).mean() > 0.995
