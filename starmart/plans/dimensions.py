@@ -23,21 +23,27 @@ SIZE_COLUMNS = ("weight_g", "length_cm", "height_cm", "width_cm")
 UNKNOWN_CATEGORY = "Unknown"
 
 
+def calendar_attributes(d: F.Column) -> dict[str, F.Column]:
+    """The calendar's attributes of a date: year (text), quarter, month, day, English weekday
+    name and a weekend flag (1 for Saturday and Sunday)."""
+    day_name = F.date_format(d, "EEEE")
+    return {
+        "year": F.year(d).cast("string"),
+        "quarter": F.quarter(d),
+        "month": F.month(d),
+        "day": F.dayofmonth(d),
+        "day_name": day_name,
+        "is_weekend": day_name.isin("Saturday", "Sunday").cast("int"),
+    }
+
+
 def build_dim_date(
     spark: SparkSession, start: dt.date | str = CALENDAR_START, end: dt.date | str = CALENDAR_END
 ) -> DataFrame:
-    """The calendar: one row per day with year (text), quarter, month, day, weekday name and a
-    weekend flag (1 for Saturday and Sunday)."""
+    """The calendar: one row per day from ``start`` to ``end`` with its attributes."""
     d = F.col("date_key")
-    day_name = F.date_format(d, "EEEE")
     return date_spine(spark, start, end).select(
-        d,
-        F.year(d).cast("string").alias("year"),
-        F.quarter(d).alias("quarter"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        day_name.alias("day_name"),
-        day_name.isin("Saturday", "Sunday").cast("int").alias("is_weekend"),
+        d, *[c.alias(name) for name, c in calendar_attributes(d).items()]
     )
 
 

@@ -23,6 +23,7 @@ from starmart.plans.dimensions import (
     build_dim_date,
     build_dim_product,
     build_dim_seller,
+    calendar_attributes,
 )
 from starmart.plans.facts import build_fact_payments, build_fact_sales
 from starmart.sources.raw import RawTables
@@ -60,6 +61,9 @@ class Warehouse:
     calendar_start: dt.date = CALENDAR_START
     calendar_end: dt.date = CALENDAR_END
 
+    # True when dim_date is generated from the two calendar dates rather than stored.
+    calendar_is_generated = False
+
     def dim_date(self) -> DataFrame:
         raise NotImplementedError
 
@@ -119,6 +123,13 @@ class Warehouse:
         if before is not None:
             hi = max(lo, min(hi, before))
         facts = self.sales(lo, hi) if kind == "sales" else self.payments(lo, hi)
+        if self.calendar_is_generated:
+            # The calendar is every day of [calendar_start, calendar_end] and the fact read is
+            # already limited to that range, so its attributes are computed, not joined.
+            facts = facts.withColumns(calendar_attributes(F.col("date_key")))
+            if year is not None:
+                facts = facts.where(F.col("year") == F.lit(str(year)))
+            return facts
         cal = self.calendar(year)
         if before is not None:
             cal = cal.where(F.col("date_key") < F.lit(before))
@@ -131,6 +142,7 @@ class RawWarehouse(Warehouse):
 
     raw: RawTables | None = None
     _dims: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    calendar_is_generated = True
 
     @classmethod
     def of(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet", **calendar) -> "RawWarehouse":
