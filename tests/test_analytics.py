@@ -164,3 +164,9 @@ def test_segments_are_a_kmeans_fixed_point(spark):
     centres = np.stack([x[labels == s].mean(axis=0) for s in range(models.SEGMENTS)])
     nearest = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == labels).mean() > 0.995
+
+
+def test_models_on_an_empty_year_range(spark):
+    wh = RawWarehouse.of(spark, raw_dir("sf0.001"))
+    # as of a date before any sale: no buyers, so no segments
+    assert models.customer_segments_kmeans(wh, as_of="2016-01-01").count() == 0
