@@ -89,7 +89,7 @@ def build_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild and store all six tables; one row per table with the rows stored."""
-    counts = _refresh(RawTables(spark, raw_dir), warehouse_root(spark, raw_dir))
+    counts = _refresh(RawTables.open(spark, raw_dir), warehouse_root(spark, raw_dir))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -256,33 +256,33 @@ def top_customers_by_revenue(spark: SparkSession, raw_dir: str,
 
 
 def customers_who_moved(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return customers.customers_who_moved(RawTables(spark, raw_dir).customers)
+    return customers.customers_who_moved(RawTables.open(spark, raw_dir).customers)
 
 
 def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return customers.customer_address_history(raw.customers, raw.orders)
 
 
 # Delivery.
 def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return delivery.delivery_performance(raw.orders, raw.unordered("customers"))
 
 
 def delivery_days_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return delivery.delivery_days_by_state(raw.orders, raw.unordered("customers"))
 
 
 def approx_delivery_days_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return delivery.approx_delivery_days_percentiles(raw.orders, raw.unordered("customers"))
 
 
 def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
                             min_orders: int = delivery.MIN_SELLER_ORDERS) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return delivery.late_delivery_by_seller(raw.orders, raw.items, min_orders)
 
 
@@ -296,7 +296,7 @@ def installment_bands_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return payments.payment_reconciliation(raw.orders, raw.items, raw.payments)
 
 
@@ -308,13 +308,13 @@ def quality_root(spark: SparkSession, raw_dir: str) -> str:
 def raw_input_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count rule violations in the raw tables, store the report, and return it."""
     path = f"{quality_root(spark, raw_dir)}/raw_input_quality_report"
-    save_replacing(quality.raw_input_quality_report(RawTables(spark, raw_dir)).coalesce(1), path)
+    save_replacing(quality.raw_input_quality_report(RawTables.open(spark, raw_dir)).coalesce(1), path)
     return spark.read.parquet(path)
 
 
 def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store clean and quarantined order lines as two tables; return the quarantined ones."""
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     clean, quarantined = quality.quarantine_order_items(
         raw.items, raw.orders, raw.unordered("products"), raw.unordered("sellers")
     )
@@ -325,20 +325,20 @@ def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def product_size_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.product_size_anomalies(RawTables(spark, raw_dir).products)
+    return quality.product_size_anomalies(RawTables.open(spark, raw_dir).products)
 
 
 def translation_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw = RawTables(spark, raw_dir)
+    raw = RawTables.open(spark, raw_dir)
     return quality.translation_coverage(raw.products, raw.category_translation)
 
 
 def order_timeline_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.order_timeline_violations(RawTables(spark, raw_dir).orders)
+    return quality.order_timeline_violations(RawTables.open(spark, raw_dir).orders)
 
 
 def status_counts_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.status_counts_by_month(RawTables(spark, raw_dir).orders)
+    return quality.status_counts_by_month(RawTables.open(spark, raw_dir).orders)
 
 
 # Approximate answers.
@@ -356,7 +356,7 @@ def approx_top_products(spark: SparkSession, raw_dir: str, k: int = approx.TOP_P
 
 # Models.
 def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return models.late_delivery_model(RawTables(spark, raw_dir))
+    return models.late_delivery_model(RawTables.open(spark, raw_dir))
 
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = models.SEGMENTS) -> DataFrame:
@@ -376,7 +376,7 @@ def stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
 
 
 def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "fact_sales")
+    raw, root = RawTables.open(spark, raw_dir), stream_root(spark, raw_dir, "fact_sales")
     streaming.stream_fact_sales(
         spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
@@ -385,7 +385,7 @@ def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "fact_payments")
+    raw, root = RawTables.open(spark, raw_dir), stream_root(spark, raw_dir, "fact_payments")
     streaming.stream_fact_payments(
         spark, stream_path(raw_dir, "order_payments"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
@@ -410,7 +410,7 @@ def streaming_hourly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw, root = RawTables(spark, raw_dir), stream_root(spark, raw_dir, "daily_revenue")
+    raw, root = RawTables.open(spark, raw_dir), stream_root(spark, raw_dir, "daily_revenue")
     streaming.stream_daily_revenue(
         spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/log", f"{root}/checkpoint",

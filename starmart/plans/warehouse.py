@@ -145,8 +145,11 @@ class RawWarehouse(Warehouse):
     calendar_is_generated = True
 
     @classmethod
-    def of(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet", **calendar) -> "RawWarehouse":
-        return cls(spark=spark, raw=RawTables(spark, raw_dir, fmt), **calendar)
+    def of(cls, spark: SparkSession, raw_dir: str, fmt: str | None = None, **calendar) -> "RawWarehouse":
+        """The warehouse over the export in ``raw_dir``; the layout is detected unless
+        ``fmt`` names it."""
+        raw = RawTables(spark, raw_dir, fmt) if fmt else RawTables.open(spark, raw_dir)
+        return cls(spark=spark, raw=raw, **calendar)
 
     def _dim(self, name: str, make) -> DataFrame:
         if name not in self._dims:

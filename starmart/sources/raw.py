@@ -43,22 +43,59 @@ def stream_path(raw_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{raw_dir.rstrip('/')}/{name}.{{{fmt}}}"
 
 
+# File names (globs) under which the public marketplace dataset ships its CSV exports.
+DATASET_CSV_FILES = {
+    "customers": "*_customers_dataset.csv",
+    "sellers": "*_sellers_dataset.csv",
+    "products": "*_products_dataset.csv",
+    "category_translation": "product_category_name_translation.csv",
+    "purchase_orders": "*_orders_dataset.csv",
+    "order_items": "*_order_items_dataset.csv",
+    "order_payments": "*_order_payments_dataset.csv",
+}
+
+
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 @dataclass
 class RawTables:
     """The seven raw tables of one export, read lazily by name.
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` file or folder per table) or ``csv`` (one
-    ``<name>.csv`` file or folder per table, with a header line). CSV fields are read as text,
-    missing tokens become null, and columns are cast by name, never by position.
+    ``<name>.csv`` file or folder per table, with a header line); ``files`` overrides the file
+    name (or glob) per table. CSV fields are read as text, missing tokens become null for
+    non-text columns, and columns are cast by name, never by position.
     """
 
     spark: SparkSession
     raw_dir: str
     fmt: str = "parquet"
+    files: dict[str, str] | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def open(cls, spark: SparkSession, raw_dir: str) -> "RawTables":
+        """The export in ``raw_dir``, whichever of three layouts it has: ``<table>.parquet``,
+        ``<table>.csv``, or CSV files named as the public dataset names them."""
+        root = raw_dir.rstrip("/")
+        if _matches(spark, f"{root}/customers.parquet"):
+            return cls(spark, raw_dir)
+        if _matches(spark, f"{root}/customers.csv"):
+            return cls(spark, raw_dir, fmt="csv")
+        if _matches(spark, f"{root}/{DATASET_CSV_FILES['customers']}"):
+            return cls(spark, raw_dir, fmt="csv", files=DATASET_CSV_FILES)
+        return cls(spark, raw_dir)
+
     def path(self, name: str) -> str:
-        return f"{self.raw_dir.rstrip('/')}/{name}.{self.fmt}"
+        """Path (or glob) of one table: ``files[name]`` if given, else ``<name>.<fmt>``."""
+        file = (self.files or {}).get(name, f"{name}.{self.fmt}")
+        return f"{self.raw_dir.rstrip('/')}/{file}"
 
     def table(self, name: str) -> DataFrame:
         """The raw table, with ``src_order`` for the tables deduplicated by table order."""

@@ -148,3 +148,24 @@ def test_shares_sum_to_one(wh):
     s = rows(reports.state_share(wh, "2018"))
     assert abs(sum(r[2] for r in s) - 1.0) < 1e-12
     assert rows(reports.payment_share(wh, "2016")) == []
+
+
+def test_jobs_read_dataset_named_csv_exports(spark, tmp_path):
+    from starmart import jobs
+
+    names = {
+        "customers": "shop_customers_dataset.csv", "sellers": "shop_sellers_dataset.csv",
+        "products": "shop_products_dataset.csv",
+        "category_translation": "product_category_name_translation.csv",
+        "purchase_orders": "shop_orders_dataset.csv", "order_items": "shop_order_items_dataset.csv",
+        "order_payments": "shop_order_payments_dataset.csv",
+    }
+    texts = {
+        "customers": CUSTOMERS, "sellers": SELLERS, "products": PRODUCTS,
+        "category_translation": TRANSLATION, "purchase_orders": ORDERS, "order_items": ITEMS,
+        "order_payments": PAYMENTS,
+    }
+    for table, file in names.items():
+        (tmp_path / file).write_text(texts[table], encoding="utf-8")
+    assert rows(jobs.yearly_kpis(spark, str(tmp_path))) == [(315.75, 3, 2)]
+    assert sorted(rows(jobs.revenue_by_state(spark, str(tmp_path)))) == [("RJ", 275.5), ("SP", 40.25)]
