@@ -116,8 +116,9 @@ class Warehouse:
         ``before`` if given), with the day's calendar attributes (year, quarter, month, day,
         day_name, is_weekend).
 
-        The fact read is first narrowed to the calendar or the year at its source, then
-        joined to the calendar, which has a known, small size and is broadcast.
+        The fact read is first narrowed to the calendar or the year at its source. A
+        generated calendar is a function of the date, so its attributes are then computed;
+        a stored one is joined, broadcast because its size follows from its two dates.
         """
         lo, hi = self._window(year)
         if before is not None:

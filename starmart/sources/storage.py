@@ -130,7 +130,8 @@ def write_table(
     file covers a narrow key range and Parquet min/max statistics prune well. ``partition_by``
     names storage-only columns (computed by ``partition_exprs``) used as folders. Returns the
     number of rows written, counted while writing after the range repartition (placed before
-    it, the sampling pass would be counted too).
+    it, the sampling pass would be counted too). A non-empty folder at ``path`` that this
+    library did not write is left alone and the call fails.
     """
     spark = df.sparkSession
     check_replaceable(spark, path)
