@@ -192,6 +192,10 @@ def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return categories.category_revenue(warehouse(spark, raw_dir))
 
 
+def category_price_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return categories.category_price_bands(warehouse(spark, raw_dir))
+
+
 def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return categories.top_products_per_category(warehouse(spark, raw_dir))
 

@@ -172,3 +172,46 @@ def frequent_category_sets(wh: Warehouse, min_orders: int = MIN_SET_ORDERS) -> D
         F.size("items").alias("size"),
         F.col("freq").cast("bigint").alias("orders"),
     )
+
+
+# Price bands of a sold line, by unit price: lower bound included, upper bound excluded.
+PRICE_BANDS = (("<25", 25.0), ("25-50", 50.0), ("50-100", 100.0), ("100-200", 200.0),
+               ("200-500", 500.0))
+TOP_PRICE_BAND = "500+"
+
+
+def price_band(price: F.Column) -> F.Column:
+    """The band label of a unit price."""
+    band = None
+    for label, upper in PRICE_BANDS:
+        band = (F.when(price < upper, label) if band is None else band.when(price < upper, label))
+    return band.otherwise(TOP_PRICE_BAND)
+
+
+def category_price_bands(wh: Warehouse) -> DataFrame:
+    """Sold lines, distinct orders and revenue per (year, English category, price band) of
+    calendar facts whose product has a dim_product row: the price mix of each category."""
+    f = wh.calendar_facts("sales").withColumn("price_band", price_band(F.col("price")))
+    per = f.groupBy("year", "product_id", "price_band", "order_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(line_revenue()).alias("_rev")
+    )
+    return (
+        per.join(wh.dim_product().select("product_id", "category_name"), "product_id")
+        .groupBy("year", "category_name", "price_band")
+        .agg(
+            F.sum("_n").alias("lines"),
+            F.count_distinct("order_id").alias("orders"),
+            money_sum("_rev").alias("revenue"),
+        )
+    )
+
+
+CATEGORY_PRICE_BANDS_SQL = with_tables("fact_sales", "dim_date", "dim_product") + f"""
+SELECT d.year, p.category_name,
+       CASE WHEN f.price < 25 THEN '<25' WHEN f.price < 50 THEN '25-50'
+            WHEN f.price < 100 THEN '50-100' WHEN f.price < 200 THEN '100-200'
+            WHEN f.price < 500 THEN '200-500' ELSE '500+' END AS price_band,
+       COUNT(*) AS lines, COUNT(DISTINCT f.order_id) AS orders, {sql_sum(REVENUE)} AS revenue
+FROM {CAL_SALES} JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""
