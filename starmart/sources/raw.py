@@ -69,7 +69,9 @@ class RawTables:
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` file or folder per table) or ``csv`` (one
     ``<name>.csv`` file or folder per table, with a header line); ``files`` overrides the file
-    name (or glob) per table. CSV fields are read as text, missing tokens become null for
+    name (or glob) per table. ``multiline`` lets quoted CSV fields hold line breaks; it stops
+    Spark from splitting a file across tasks, so it is off unless asked for. CSV fields are
+    read as text, missing tokens become null for
     non-text columns, and columns are cast by name, never by position.
     """
 
@@ -77,6 +79,7 @@ class RawTables:
     raw_dir: str
     fmt: str = "parquet"
     files: dict[str, str] | None = None
+    multiline: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -131,6 +134,7 @@ class RawTables:
                 self.spark.read.option("header", True)
                 .option("escape", '"')
                 .option("inferSchema", False)
+                .option("multiLine", self.multiline)
                 .csv(self.path(name))
             )
             if ordered:

@@ -169,3 +169,19 @@ def test_jobs_read_dataset_named_csv_exports(spark, tmp_path):
         (tmp_path / file).write_text(texts[table], encoding="utf-8")
     assert rows(jobs.yearly_kpis(spark, str(tmp_path))) == [(315.75, 3, 2)]
     assert sorted(rows(jobs.revenue_by_state(spark, str(tmp_path)))) == [("RJ", 275.5), ("SP", 40.25)]
+
+
+def test_csv_quoted_fields(spark, tmp_path):
+    from starmart.plans.dimensions import build_dim_seller
+    from starmart.sources.raw import RawTables
+
+    # made-up sellers: a doubled quote inside a field, and a line break inside a quoted field
+    (tmp_path / "sellers.csv").write_text(
+        'seller_id,seller_zip_code_prefix,seller_city,seller_state\n'
+        's1,01000,"rio ""novo""",SP\n'
+        's2,02000,"two\nlines",RJ\n',
+        encoding="utf-8",
+    )
+    raw = RawTables(spark, str(tmp_path), fmt="csv", multiline=True)
+    got = sorted(tuple(r) for r in build_dim_seller(raw.sellers).collect())
+    assert got == [("s1", "01000", 'Rio "Novo"', "SP"), ("s2", "02000", "Two\nLines", "RJ")]
