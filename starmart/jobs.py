@@ -284,6 +284,11 @@ def approx_delivery_days_percentiles(spark: SparkSession, raw_dir: str) -> DataF
     return delivery.approx_delivery_days_percentiles(raw.orders, raw.unordered("customers"))
 
 
+def order_lead_time_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables.open(spark, raw_dir)
+    return delivery.order_lead_time_breakdown(raw.orders, raw.unordered("customers"))
+
+
 def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
                             min_orders: int = delivery.MIN_SELLER_ORDERS) -> DataFrame:
     raw = RawTables.open(spark, raw_dir)

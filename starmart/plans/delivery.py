@@ -169,3 +169,60 @@ p AS (SELECT DISTINCT order_id, seller_id FROM order_items)
 SELECT p.seller_id, COUNT(*) AS orders, SUM(o.late) AS late, SUM(o.late) / COUNT(*) AS late_rate
 FROM p JOIN o USING (order_id) GROUP BY p.seller_id HAVING COUNT(*) >= 20
 """
+
+
+def order_lead_time_breakdown(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where delivery time goes, per buyer state and purchase month ('yyyy-MM').
+
+    Over distinct delivered orders (status exactly 'delivered', copies once) whose record has
+    a customers row: the mean hours from purchase to approval, approval to carrier hand-over
+    and hand-over to delivery, each over the orders that have both timestamps of that step,
+    with the number of such orders per step. Steps are summed per (customer record, month)
+    before the state lookup, so a shared record reaches the join as a few rows.
+    """
+    o = orders.where(F.col("order_status") == DELIVERED).select(
+        "order_id", "customer_id", "order_purchase_timestamp", "order_approved_at",
+        "order_delivered_carrier_date", "order_delivered_customer_date",
+    ).distinct()
+    steps = {
+        "approval": ("order_purchase_timestamp", "order_approved_at"),
+        "carrier": ("order_approved_at", "order_delivered_carrier_date"),
+        "delivery": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+    }
+    secs = {k: F.timestamp_diff("SECOND", F.col(a), F.col(b)) for k, (a, b) in steps.items()}
+    per = o.groupBy("customer_id", month_text("order_purchase_timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("_orders"),
+        *[F.sum(v).alias(f"_s_{k}") for k, v in secs.items()],
+        *[F.count(v).alias(f"_n_{k}") for k, v in secs.items()],
+    )
+    totals = per.join(record_states(customers), "customer_id").groupBy("state", "month").agg(
+        F.sum("_orders").alias("orders"),
+        *[F.sum(f"_s_{k}").alias(f"_s_{k}") for k in steps],
+        *[F.sum(f"_n_{k}").alias(f"{k}_orders") for k in steps],
+    )
+    return totals.select(
+        "state", "month", "orders",
+        *[(F.col(f"_s_{k}") / (F.col(f"{k}_orders") * 3600.0)).alias(f"{k}_hours") for k in steps],
+        *[f"{k}_orders" for k in steps],
+    )
+
+
+ORDER_LEAD_TIME_BREAKDOWN_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT order_id, customer_id, order_purchase_timestamp, order_approved_at,
+         order_delivered_carrier_date, order_delivered_customer_date
+  FROM purchase_orders WHERE order_status = 'delivered'),
+c AS (SELECT DISTINCT customer_id,
+             CASE WHEN customer_state IS NULL OR customer_state IN {_MISSING_SQL} THEN ''
+                  ELSE customer_state END AS state FROM customers),
+s AS (SELECT c.state, strftime(o.order_purchase_timestamp, '%Y-%m') AS month,
+             date_diff('second', order_purchase_timestamp, order_approved_at) AS a,
+             date_diff('second', order_approved_at, order_delivered_carrier_date) AS b,
+             date_diff('second', order_delivered_carrier_date, order_delivered_customer_date) AS d
+      FROM o JOIN c USING (customer_id))
+SELECT state, month, COUNT(*) AS orders,
+       SUM(a) / (COUNT(a) * 3600.0) AS approval_hours, SUM(b) / (COUNT(b) * 3600.0) AS carrier_hours,
+       SUM(d) / (COUNT(d) * 3600.0) AS delivery_hours,
+       COUNT(a) AS approval_orders, COUNT(b) AS carrier_orders, COUNT(d) AS delivery_orders
+FROM s GROUP BY state, month
+"""
