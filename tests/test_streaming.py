@@ -81,3 +81,30 @@ def test_daily_revenue_stream_across_batches_and_restart(spark, tmp_path):
         )
     )
     assert_same_rows(got, want)
+
+
+def test_bounded_lateness_writes_each_finished_window_once(spark, tmp_path):
+    import datetime as dt
+
+    # made-up feed: 300 orders an hour apart, each repeated two files later
+    base = dt.datetime(2018, 1, 1)
+    rows = [(f"o{i}", "c", "delivered", base + dt.timedelta(hours=i, minutes=5), None, None, None,
+             base + dt.timedelta(days=30)) for i in range(300)]
+    schema = ("order_id string, customer_id string, order_status string, "
+              "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
+              "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+              "order_estimated_delivery_date timestamp_ntz")
+    landing = str(tmp_path / "feed")
+    for n in range(6):
+        part = rows[n * 50:(n + 1) * 50] + (rows[(n - 2) * 50:(n - 1) * 50] if n >= 2 else [])
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{landing}/p{n}")
+    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    streaming.stream_hourly_orders(spark, f"{landing}/*", log, ckpt, 1, max_lateness="3 days")
+    got = spark.read.parquet(log)
+    # every window written is finished and written once, with its exact count
+    assert got.count() == got.select("window_start").distinct().count()
+    assert set(r.orders for r in got.collect()) == {1}
+    assert got.count() > 0
+    assert dict(got.dtypes)["window_start"] == "timestamp_ntz"
+    starts = sorted(r.window_start for r in got.collect())
+    assert starts[0] == base and all(t.minute == 0 for t in starts)
