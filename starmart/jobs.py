@@ -44,19 +44,19 @@ from starmart.sources.storage import input_tag, save_replacing, scratch_dir, wri
 log = logging.getLogger(__name__)
 
 
-def warehouse(spark: SparkSession, raw_dir: str) -> RawWarehouse:
+def _warehouse(spark: SparkSession, raw_dir: str) -> RawWarehouse:
     """The warehouse as a plan over the raw exports in ``raw_dir``."""
     return RawWarehouse.of(spark, raw_dir)
 
 
-def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
+def _warehouse_root(spark: SparkSession, raw_dir: str) -> str:
     return scratch_dir(spark, "warehouse", input_tag(raw_dir))
 
 
 def _store(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Build one warehouse table, replace its stored copy, and return the stored table."""
-    wh = warehouse(spark, raw_dir)
-    path = f"{warehouse_root(spark, raw_dir)}/{name}"
+    wh = _warehouse(spark, raw_dir)
+    path = f"{_warehouse_root(spark, raw_dir)}/{name}"
     parts: tuple[str, ...] = ()
     exprs = None
     if name in PARTITIONED_TABLES:
@@ -89,7 +89,7 @@ def build_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild and store all six tables; one row per table with the rows stored."""
-    counts = _refresh(RawTables.open(spark, raw_dir), warehouse_root(spark, raw_dir))
+    counts = _refresh(RawTables.open(spark, raw_dir), _warehouse_root(spark, raw_dir))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -105,158 +105,158 @@ GROUP BY d.year ORDER BY d.year DESC
 def warehouse_sql(spark: SparkSession, raw_dir: str, text: str = DEFAULT_SQL,
                   args: dict | None = None) -> DataFrame:
     """Run SQL text over the six tables of the warehouse built from ``raw_dir``."""
-    return _warehouse_sql(warehouse(spark, raw_dir), text, args if args is not None else {"cap": "2018"})
+    return _warehouse_sql(_warehouse(spark, raw_dir), text, args if args is not None else {"cap": "2018"})
 
 
 # Dashboard reports of one year.
 def yearly_kpis(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.yearly_kpis(warehouse(spark, raw_dir), year)
+    return reports.yearly_kpis(_warehouse(spark, raw_dir), year)
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.monthly_revenue(warehouse(spark, raw_dir), year)
+    return reports.monthly_revenue(_warehouse(spark, raw_dir), year)
 
 
 def top_categories(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR,
                    k: int = reports.TOP_K) -> DataFrame:
-    return reports.top_categories(warehouse(spark, raw_dir), year, k)
+    return reports.top_categories(_warehouse(spark, raw_dir), year, k)
 
 
 def payment_mix(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.payment_mix(warehouse(spark, raw_dir), year)
+    return reports.payment_mix(_warehouse(spark, raw_dir), year)
 
 
 def installment_profile(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.installment_profile(warehouse(spark, raw_dir), year)
+    return reports.installment_profile(_warehouse(spark, raw_dir), year)
 
 
 def revenue_by_state(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.revenue_by_state(warehouse(spark, raw_dir), year)
+    return reports.revenue_by_state(_warehouse(spark, raw_dir), year)
 
 
 def payment_share(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.payment_share(warehouse(spark, raw_dir), year)
+    return reports.payment_share(_warehouse(spark, raw_dir), year)
 
 
 def state_share(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.state_share(warehouse(spark, raw_dir), year)
+    return reports.state_share(_warehouse(spark, raw_dir), year)
 
 
 # Revenue over time.
 def yearly_kpis_all_years(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.yearly_kpis_all_years(warehouse(spark, raw_dir))
+    return trends.yearly_kpis_all_years(_warehouse(spark, raw_dir))
 
 
 def monthly_revenue_all_years(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.monthly_revenue_all_years(warehouse(spark, raw_dir))
+    return trends.monthly_revenue_all_years(_warehouse(spark, raw_dir))
 
 
 def quarterly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.quarterly_revenue(warehouse(spark, raw_dir))
+    return trends.quarterly_revenue(_warehouse(spark, raw_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return trends.revenue_by_weekday(warehouse(spark, raw_dir), year)
+    return trends.revenue_by_weekday(_warehouse(spark, raw_dir), year)
 
 
 def weekend_revenue_split(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.weekend_revenue_split(warehouse(spark, raw_dir))
+    return trends.weekend_revenue_split(_warehouse(spark, raw_dir))
 
 
 def average_order_value_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.average_order_value_by_month(warehouse(spark, raw_dir))
+    return trends.average_order_value_by_month(_warehouse(spark, raw_dir))
 
 
 def cumulative_revenue_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.cumulative_revenue_by_year(warehouse(spark, raw_dir))
+    return trends.cumulative_revenue_by_year(_warehouse(spark, raw_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.rolling_7day_revenue(warehouse(spark, raw_dir))
+    return trends.rolling_7day_revenue(_warehouse(spark, raw_dir))
 
 
 def month_over_month_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.month_over_month_growth(warehouse(spark, raw_dir))
+    return trends.month_over_month_growth(_warehouse(spark, raw_dir))
 
 
 def year_over_year_growth_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return trends.year_over_year_growth_by_month(warehouse(spark, raw_dir))
+    return trends.year_over_year_growth_by_month(_warehouse(spark, raw_dir))
 
 
 # Baskets and categories.
 def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return baskets.basket_size_distribution(warehouse(spark, raw_dir))
+    return baskets.basket_size_distribution(_warehouse(spark, raw_dir))
 
 
 def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return categories.category_revenue(warehouse(spark, raw_dir))
+    return categories.category_revenue(_warehouse(spark, raw_dir))
 
 
 def category_price_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return categories.category_price_bands(warehouse(spark, raw_dir))
+    return categories.category_price_bands(_warehouse(spark, raw_dir))
 
 
 def top_products_per_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return categories.top_products_per_category(warehouse(spark, raw_dir))
+    return categories.top_products_per_category(_warehouse(spark, raw_dir))
 
 
 def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return categories.freight_share_by_category(warehouse(spark, raw_dir))
+    return categories.freight_share_by_category(_warehouse(spark, raw_dir))
 
 
 def category_pair_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return categories.category_pair_counts(warehouse(spark, raw_dir))
+    return categories.category_pair_counts(_warehouse(spark, raw_dir))
 
 
 def frequent_category_sets(spark: SparkSession, raw_dir: str,
                            min_orders: int = categories.MIN_SET_ORDERS) -> DataFrame:
-    return categories.frequent_category_sets(warehouse(spark, raw_dir), min_orders)
+    return categories.frequent_category_sets(_warehouse(spark, raw_dir), min_orders)
 
 
 # Sellers.
 def top_sellers_by_revenue(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR,
                            k: int = reports.TOP_K) -> DataFrame:
-    return sellers.top_sellers_by_revenue(warehouse(spark, raw_dir), year, k)
+    return sellers.top_sellers_by_revenue(_warehouse(spark, raw_dir), year, k)
 
 
 def revenue_by_seller_state(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return sellers.revenue_by_seller_state(warehouse(spark, raw_dir), year)
+    return sellers.revenue_by_seller_state(_warehouse(spark, raw_dir), year)
 
 
 def seller_customer_state_flows(spark: SparkSession, raw_dir: str,
                                 year: str = reports.DEFAULT_YEAR) -> DataFrame:
-    return sellers.seller_customer_state_flows(warehouse(spark, raw_dir), year)
+    return sellers.seller_customer_state_flows(_warehouse(spark, raw_dir), year)
 
 
 def seller_revenue_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return sellers.seller_revenue_concentration(warehouse(spark, raw_dir))
+    return sellers.seller_revenue_concentration(_warehouse(spark, raw_dir))
 
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = warehouse(spark, raw_dir)
+    wh = _warehouse(spark, raw_dir)
     return sellers.seller_scorecard(wh, wh.raw.orders)
 
 
 # Buyers.
 def repeat_customer_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return customers.repeat_customer_rate(warehouse(spark, raw_dir))
+    return customers.repeat_customer_rate(_warehouse(spark, raw_dir))
 
 
 def customer_rfm(spark: SparkSession, raw_dir: str, as_of=customers.RFM_AS_OF) -> DataFrame:
-    return customers.customer_rfm(warehouse(spark, raw_dir), as_of)
+    return customers.customer_rfm(_warehouse(spark, raw_dir), as_of)
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return customers.cohort_retention(warehouse(spark, raw_dir))
+    return customers.cohort_retention(_warehouse(spark, raw_dir))
 
 
 def new_vs_returning_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return customers.new_vs_returning_revenue(warehouse(spark, raw_dir))
+    return customers.new_vs_returning_revenue(_warehouse(spark, raw_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, raw_dir: str,
                              k: int = customers.TOP_CUSTOMERS) -> DataFrame:
-    return customers.top_customers_by_revenue(warehouse(spark, raw_dir), k)
+    return customers.top_customers_by_revenue(_warehouse(spark, raw_dir), k)
 
 
 def customers_who_moved(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -297,11 +297,11 @@ def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
 
 # Payments.
 def voucher_usage_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return payments.voucher_usage_by_month(warehouse(spark, raw_dir))
+    return payments.voucher_usage_by_month(_warehouse(spark, raw_dir))
 
 
 def installment_bands_by_type(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return payments.installment_bands_by_type(warehouse(spark, raw_dir))
+    return payments.installment_bands_by_type(_warehouse(spark, raw_dir))
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -310,13 +310,13 @@ def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Data quality.
-def quality_root(spark: SparkSession, raw_dir: str) -> str:
+def _quality_root(spark: SparkSession, raw_dir: str) -> str:
     return scratch_dir(spark, "quality", input_tag(raw_dir))
 
 
 def raw_input_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count rule violations in the raw tables, store the report, and return it."""
-    path = f"{quality_root(spark, raw_dir)}/raw_input_quality_report"
+    path = f"{_quality_root(spark, raw_dir)}/raw_input_quality_report"
     save_replacing(quality.raw_input_quality_report(RawTables.open(spark, raw_dir)).coalesce(1), path)
     return spark.read.parquet(path)
 
@@ -327,7 +327,7 @@ def quarantine_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     clean, quarantined = quality.quarantine_order_items(
         raw.items, raw.orders, raw.unordered("products"), raw.unordered("sellers")
     )
-    root = quality_root(spark, raw_dir)
+    root = _quality_root(spark, raw_dir)
     save_replacing(clean, f"{root}/order_items_clean")
     save_replacing(quarantined, f"{root}/order_items_quarantine")
     return spark.read.parquet(f"{root}/order_items_quarantine")
@@ -352,15 +352,15 @@ def status_counts_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Approximate answers.
 def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_month(warehouse(spark, raw_dir))
+    return approx.approx_distinct_customers_by_month(_warehouse(spark, raw_dir))
 
 
 def approx_order_value_quantiles_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return approx.approx_order_value_quantiles_by_state(warehouse(spark, raw_dir))
+    return approx.approx_order_value_quantiles_by_state(_warehouse(spark, raw_dir))
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str, k: int = approx.TOP_PRODUCTS) -> DataFrame:
-    return approx.approx_top_products(warehouse(spark, raw_dir), k)
+    return approx.approx_top_products(_warehouse(spark, raw_dir), k)
 
 
 # Models.
@@ -369,23 +369,23 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = models.SEGMENTS) -> DataFrame:
-    return models.customer_segments_kmeans(warehouse(spark, raw_dir), k)
+    return models.customer_segments_kmeans(_warehouse(spark, raw_dir), k)
 
 
 def category_demand_forecast(spark: SparkSession, raw_dir: str,
                              horizon: int = models.FORECAST_HORIZON) -> DataFrame:
-    return models.category_demand_forecast(warehouse(spark, raw_dir), horizon)
+    return models.category_demand_forecast(_warehouse(spark, raw_dir), horizon)
 
 
 # Streaming builds over the raw folder: each runs until every arrived file is processed and
 # returns the table it keeps. Progress lives in a checkpoint beside the table, so running a
 # job again resumes it (and, with no new files, changes nothing).
-def stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
+def _stream_root(spark: SparkSession, raw_dir: str, name: str) -> str:
     return scratch_dir(spark, "streams", name, input_tag(raw_dir))
 
 
 def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw, root = RawTables.open(spark, raw_dir), stream_root(spark, raw_dir, "fact_sales")
+    raw, root = RawTables.open(spark, raw_dir), _stream_root(spark, raw_dir, "fact_sales")
     streaming.stream_fact_sales(
         spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
@@ -394,7 +394,7 @@ def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw, root = RawTables.open(spark, raw_dir), stream_root(spark, raw_dir, "fact_payments")
+    raw, root = RawTables.open(spark, raw_dir), _stream_root(spark, raw_dir, "fact_payments")
     streaming.stream_fact_payments(
         spark, stream_path(raw_dir, "order_payments"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
@@ -403,7 +403,7 @@ def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    root = stream_root(spark, raw_dir, "order_dedup")
+    root = _stream_root(spark, raw_dir, "order_dedup")
     streaming.stream_order_dedup(
         spark, stream_path(raw_dir, "purchase_orders"), f"{root}/table", f"{root}/checkpoint"
     )
@@ -411,7 +411,7 @@ def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_hourly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    root = stream_root(spark, raw_dir, "hourly_orders")
+    root = _stream_root(spark, raw_dir, "hourly_orders")
     streaming.stream_hourly_orders(
         spark, stream_path(raw_dir, "purchase_orders"), f"{root}/log", f"{root}/checkpoint"
     )
@@ -419,7 +419,7 @@ def streaming_hourly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    raw, root = RawTables.open(spark, raw_dir), stream_root(spark, raw_dir, "daily_revenue")
+    raw, root = RawTables.open(spark, raw_dir), _stream_root(spark, raw_dir, "daily_revenue")
     streaming.stream_daily_revenue(
         spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/log", f"{root}/checkpoint",
