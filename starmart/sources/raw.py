@@ -21,6 +21,9 @@ from starmart.sources.schemas import RAW_SCHEMAS
 
 TABLE_ORDER = "src_order"
 
+# Inferred Parquet schemas by path, for this process.
+_FILE_SCHEMAS: dict[str, object] = {}
+
 # Tables whose builds keep the last row per key.
 ORDERED_TABLES = ("customers", "sellers", "products", "category_translation")
 
@@ -117,9 +120,13 @@ class RawTables:
     def _read(self, name: str, ordered: bool = True) -> DataFrame:
         ordered = ordered and name in ORDERED_TABLES
         if self.fmt == "parquet":
-            # The declared schema spares a footer read per table for schema inference; the
-            # Parquet reader matches columns by name, so column order in files is free.
-            df = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+            # The file's own schema (types may differ from the declared ones; columns are
+            # cast by name below), inferred once per path and process, so later jobs over
+            # the same export skip the footer read.
+            path = self.path(name)
+            if path not in _FILE_SCHEMAS:
+                _FILE_SCHEMAS[path] = self.spark.read.parquet(path).schema
+            df = self.spark.read.schema(_FILE_SCHEMAS[path]).parquet(path)
             if ordered:
                 df = df.withColumn(
                     TABLE_ORDER,

@@ -185,3 +185,18 @@ def test_csv_quoted_fields(spark, tmp_path):
     raw = RawTables(spark, str(tmp_path), fmt="csv", multiline=True)
     got = sorted(tuple(r) for r in build_dim_seller(raw.sellers).collect())
     assert got == [("s1", "01000", 'Rio "Novo"', "SP"), ("s2", "02000", "Two\nLines", "RJ")]
+
+
+def test_parquet_types_are_cast_by_name(spark, tmp_path):
+    from starmart.sources.raw import RawTables
+
+    # made-up line stored with wider types and columns in another order
+    spark.createDataFrame(
+        [(12.5, 1.5, 3, "s1", "p1", "o1", None)],
+        "price double, freight_value float, order_item_id bigint, seller_id string, "
+        "product_id string, order_id string, shipping_limit_date timestamp_ntz",
+    ).write.parquet(str(tmp_path / "order_items.parquet"))
+    items = RawTables(spark, str(tmp_path)).items
+    assert dict(items.dtypes)["order_item_id"] == "int"
+    row = items.first()
+    assert (row.order_id, row.order_item_id, row.price, row.freight_value) == ("o1", 3, 12.5, 1.5)
