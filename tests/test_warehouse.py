@@ -45,8 +45,13 @@ def test_dimension_keys_are_unique(spark, stored):
 def test_reports_agree_on_stored_and_raw(spark, stored):
     raw_wh = RawWarehouse.of(spark, raw_dir("sf0.01"))
     st_wh = StoredWarehouse(spark=spark, root=stored[0])
+    from starmart.plans import customers, payments, sellers
+
     for fn in (reports.yearly_kpis, reports.monthly_revenue, reports.revenue_by_state,
-               reports.installment_profile, trends.yearly_kpis_all_years):
+               reports.installment_profile, trends.yearly_kpis_all_years,
+               trends.cumulative_revenue_by_year, customers.customer_rfm,
+               customers.cohort_retention, payments.voucher_usage_by_month,
+               sellers.top_sellers_by_revenue):
         assert_same_rows(rows_of(fn(st_wh)), rows_of(fn(raw_wh)))
 
 
