@@ -93,8 +93,11 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+# Example ad hoc query: the KPIs of every year up to a cap, newest first.
 DEFAULT_SQL = """
-SELECT d.year, SUM(f.price + f.freight_value) AS total_revenue,
+SELECT d.year,
+       CAST(SUM(CAST(f.price AS DECIMAL(18,4)) + CAST(f.freight_value AS DECIMAL(18,4))) AS DOUBLE)
+         AS total_revenue,
        COUNT(DISTINCT f.order_id) AS total_orders, COUNT(DISTINCT f.customer_id) AS total_customers
 FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
 WHERE d.year <= :cap

@@ -286,3 +286,18 @@ def _refresh_counts_sql() -> str:
 
 # Reference SQL (DuckDB, raw tables as views): the rows each table of a refresh holds.
 REFRESH_WAREHOUSE_SQL = _refresh_counts_sql()
+
+
+def _yearly_totals_sql() -> str:
+    from starmart.plans.sql import REVENUE, with_tables
+
+    return with_tables("fact_sales", "dim_date") + f"""
+SELECT d.year, CAST(SUM({REVENUE}) AS DOUBLE) AS total_revenue,
+       COUNT(DISTINCT f.order_id) AS total_orders, COUNT(DISTINCT f.customer_id) AS total_customers
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key
+WHERE d.year <= '2018' GROUP BY d.year ORDER BY d.year DESC
+"""
+
+
+# Reference SQL (DuckDB) for the example ad hoc query of the warehouse_sql job (cap '2018').
+YEARLY_TOTALS_SQL = _yearly_totals_sql()
