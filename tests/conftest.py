@@ -42,11 +42,6 @@ def spark():
     yield session
 
 
-@pytest.fixture
-def scratch(tmp_path):
-    return str(tmp_path)
-
-
 def duck(raw: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with each raw table of ``raw`` as a view under its own name."""
     con = duckdb.connect()
