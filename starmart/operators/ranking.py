@@ -52,8 +52,13 @@ def global_rank(
     accumulates; with ``totals`` each row also gets ``_total_<output>``, the grand total.
     """
     running = running or {}
+    # A range repartition with an explicit count, then a sort inside each partition: unlike
+    # orderBy's exchange, adaptive execution never coalesces it, so both branches below see
+    # the same partition ids.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (
-        df.orderBy(*order)
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )

@@ -23,7 +23,10 @@ def neighbours(
     must be unique within a group.
     """
     keep = [order, *[c for c in cols if c != order]]
-    part = df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id())
+    # An explicit partition count: adaptive execution never coalesces such a repartition, so
+    # every branch below sees the same partition ids.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id())
     here = F.struct(*[F.col(c) for c in keep])
     w = Window.partitionBy("_part", group).orderBy(order)
     inside = part.withColumn("_p", F.lag(here).over(w)).withColumn("_n", F.lead(here).over(w))
