@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.storage import checkpointed
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows by ``order``, with an optional 1-based ``rank_col``.
@@ -52,11 +54,11 @@ def global_rank(
     accumulates; with ``totals`` each row also gets ``_total_<output>``, the grand total.
     """
     running = running or {}
-    # A range repartition with an explicit count, then a sort inside each partition: unlike
-    # orderBy's exchange, adaptive execution never coalesces it, so both branches below see
-    # the same partition ids.
+    # The sorted, partition-tagged rows are saved once (a reliable checkpoint), so both
+    # branches below read the same tags and positions, whatever sampling or partition
+    # coalescing a recomputation would pick.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (
+    sorted_df = checkpointed(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

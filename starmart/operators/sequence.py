@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.storage import checkpointed
+
 
 def neighbours(
     df: DataFrame, group: str, order: str, cols: Sequence[str],
@@ -23,10 +25,13 @@ def neighbours(
     must be unique within a group.
     """
     keep = [order, *[c for c in cols if c != order]]
-    # An explicit partition count: adaptive execution never coalesces such a repartition, so
-    # every branch below sees the same partition ids.
+    # The partition-tagged rows are saved once (a reliable checkpoint): the branches below
+    # then read the same tags, whatever sampling or partition coalescing a recomputation
+    # would pick, and a lost executor costs a re-read.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id())
+    part = checkpointed(
+        df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id())
+    )
     here = F.struct(*[F.col(c) for c in keep])
     w = Window.partitionBy("_part", group).orderBy(order)
     inside = part.withColumn("_p", F.lag(here).over(w)).withColumn("_n", F.lead(here).over(w))
