@@ -30,7 +30,8 @@ from starmart.sources.storage import checkpointed
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 DOCUMENTS_AT_ONCE = 256
-MOST_KNOWN_WORDS = 1_000_000
+MOST_KNOWN_WORDS = 1_500_000
+STOPS = ".,;:!?"
 SPACE_RUN = re.compile(r" \s")
 WORD_START = re.compile(r"(?= \S)")
 
@@ -40,7 +41,8 @@ class TextEncoder:
 
     Byte-level BPE never joins a token over the space before a word, so a text's ids are those
     of its words, each with the space before it. Known words keep their ids; the new words of a
-    group of texts are encoded together and told apart by the bytes that their tokens cover. At
+    group of texts are encoded together and told apart by the bytes that their tokens cover. A
+    stop behind letters is a token of its own, so such a word needs only its letters encoded. At
     most ``most_words`` words are kept, the first ones met, which are the frequent ones.
     """
 
@@ -51,11 +53,14 @@ class TextEncoder:
         self.octets = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.octets[i] = len(token)  # one character stands for one byte
+        self.stops = {c: self._encode(c).tobytes() for c in STOPS}
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        # The batch call leaves out the offsets, which nobody reads here.
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.dtype)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes of ``dtype``."""
@@ -65,7 +70,9 @@ class TextEncoder:
             for t, s in zip(texts, split, strict=True)
         ]
         first = [self._encode(words[0]).tobytes() if words[0] else b"" for words in split]
-        new = list({w for words in split for w in words[1:] if w not in self.words})
+        new = {w for words in split for w in words[1:]}.difference(self.words)
+        stops = [w for w in new if w[-1:] in STOPS and w[:-1].isalpha()]
+        new = list(new.difference(stops).union(w[:-1] for w in stops).difference(self.words))
         if new:
             ids = self._encode(" " + " ".join(new))
             ends = np.cumsum([len(w.encode()) + 1 for w in new])
@@ -75,10 +82,12 @@ class TextEncoder:
             for word, end in zip(new, (cuts * size).tolist(), strict=True):
                 self.words[word] = data[start:end]
                 start = end
+        for word in stops:
+            self.words[word] = self.words[word[:-1]] + self.stops[word[-1]]
         known = self.words.__getitem__
         out = [a + b"".join(map(known, words[1:])) for a, words in zip(first, split, strict=True)]
         if len(self.words) > self.most_words:
-            for word in new:
+            for word in (*new, *stops):
                 del self.words[word]
         return out
 
