@@ -23,7 +23,9 @@ MAX_EDITS = 2
 MIN_CHARS = 40
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-KEYS = "key bigint, line_id bigint, parity bigint, n_chars int, indexed boolean"
+KEYS = "key bigint, line_id bigint, parity bigint, n_chars int"
+#: Up to this many line ids (8 bytes each) are sent to every task; more are joined by a shuffle.
+MOST_SENT_IDS = 500_000
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -65,8 +67,10 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return apart <= most
 
 
-def segment_keys(lines: list[str], ids: np.ndarray, most: int) -> dict[str, np.ndarray]:
-    """The index entries and the lookups of some distinct lines, as columns named in KEYS.
+def segment_keys(
+    lines: list[str], ids: np.ndarray, most: int, lookups: bool
+) -> dict[str, np.ndarray]:
+    """The index entries of some distinct lines, or their ``lookups``, as columns named in KEYS.
 
     ``parity`` has a bit for each hash of two neighbouring characters that occurs an odd number
     of times. One edit changes at most four of the pairs, so lines whose parities differ in more
@@ -84,9 +88,9 @@ def segment_keys(lines: list[str], ids: np.ndarray, most: int) -> dict[str, np.n
     bits[start + size - 1] = 0  # a line's last character has no neighbour
     parity = np.bitwise_xor.reduceat(bits, start).view(np.int64)
 
-    out = {name: [] for name in ("key", "line_id", "parity", "n_chars", "indexed")}
+    out = {name: [] for name in ("key", "line_id", "parity", "n_chars")}
 
-    def add(rows: np.ndarray, length: np.ndarray, segment: int, at: np.ndarray, n: np.ndarray, indexed: bool):
+    def add(rows: np.ndarray, length: np.ndarray, segment: int, at: np.ndarray, n: np.ndarray):
         low = start[rows] + at
         key = (sums[low + n] - sums[low]) * back[low]
         key = (key ^ (length * (most + 1) + segment).astype(np.uint64)) * BASE
@@ -94,18 +98,18 @@ def segment_keys(lines: list[str], ids: np.ndarray, most: int) -> dict[str, np.n
         out["line_id"].append(ids[rows])
         out["parity"].append(parity[rows])
         out["n_chars"].append(size[rows].astype(np.int32))
-        out["indexed"].append(np.full(len(rows), indexed))
 
-    for shorter in range(most + 1):
+    for shorter in range(most + 1 if lookups else 1):
         length = size - shorter
         for i in range(most + 1):
             low, high = length * i // (most + 1), length * (i + 1) // (most + 1)
-            if shorter == 0:
-                add(np.arange(len(lines)), length, i, low, high - low, True)
+            if not lookups:
+                add(np.arange(len(lines)), length, i, low, high - low)
+                continue
             first = max(-i, shorter - (most - i))
             for move in range(first, min(i, shorter + most - i) + 1):
                 rows = np.flatnonzero((low + move >= 0) & (high + move <= size) & (length > most))
-                add(rows, length[rows], i, low[rows] + move, (high - low)[rows], False)
+                add(rows, length[rows], i, low[rows] + move, (high - low)[rows])
     return {name: np.concatenate(parts) for name, parts in out.items()}
 
 
@@ -119,24 +123,30 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     """Links (``a``, ``b``) between the ids of different lines within ``max_edits`` edits.
     ``lines`` has ``line_id``, a 64-bit hash of ``line``, and may repeat."""
 
-    def run(batches):
-        for b in batches:
-            ids, first = np.unique(b.column("line_id").to_numpy(), return_index=True)
-            if len(ids):
-                keys = segment_keys(b.column("line").take(pa.array(first)).to_pylist(), ids, max_edits)
-                yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in keys.items()})
-
-    keys = lines.select("line_id", "line").mapInArrow(run, KEYS).repartition("key").distinct()
-    entries = keys.where("indexed").select("key", F.col("line_id").alias("a"), F.col("parity").alias("pa"), F.col("n_chars").alias("na"))
-    lookups = keys.where("not indexed").select("key", F.col("line_id").alias("b"), F.col("parity").alias("pb"), F.col("n_chars").alias("nb"))
+    def keys(lookups: bool, suffix: str) -> DataFrame:
+        def run(batches):
+            for b in batches:
+                ids, first = np.unique(b.column("line_id").to_numpy(), return_index=True)
+                if len(ids):
+                    distinct = b.column("line").take(pa.array(first)).to_pylist()
+                    found = segment_keys(distinct, ids, max_edits, lookups)
+                    yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in found.items()})
+
+        found = lines.select("line_id", "line").mapInArrow(run, KEYS).repartition("key").distinct()
+        return found.toDF("key", *(name + suffix for name in ("line_", "parity_", "n_")))
+
+    entries, lookups = keys(False, "a"), keys(True, "b")
     pairs = entries.join(
         lookups,
         (entries["key"] == lookups["key"])
-        & ((F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b"))))
-        & (F.bit_count(F.col("pa").bitwiseXOR(F.col("pb"))) <= 4 * max_edits),
+        & ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("line_a") < F.col("line_b"))))
+        & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * max_edits),
     )
-    pairs = checkpointed(pairs.select("a", "b").distinct())
-    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct()
+    pairs = checkpointed(pairs.select("line_a", "line_b").distinct().toDF("a", "b"))
+    wanted = pairs.select(F.col("a").alias("line_id")).union(pairs.select("b"))
+    wanted = checkpointed(wanted.distinct())
+    if wanted.count() <= MOST_SENT_IDS:
+        wanted = F.broadcast(wanted)
     texts = checkpointed(
         lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line"))
     )
