@@ -29,7 +29,6 @@ BREAK = re.compile(
     r"|main|form|blockquote|pre|figure|figcaption|title|body|html)\b[^>]*>", re.I
 )
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-BLANKS = re.compile(r"[^\S\n]+")
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -71,10 +70,9 @@ def decoded(fields: list[tuple[str, str]], body: bytes) -> bytes:
 
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block, without blank lines."""
-    text = HIDDEN.sub(" ", page)
-    text = BREAK.sub("\n", BLANKS.sub(" ", text.replace("\n", " ")))
+    text = BREAK.sub("\n", HIDDEN.sub(" ", page).replace("\n", " "))
     text = html.unescape(TAG.sub("", text))
-    lines = (BLANKS.sub(" ", line).strip() for line in text.split("\n"))
+    lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
