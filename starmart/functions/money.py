@@ -15,9 +15,11 @@ MONEY = DecimalType(18, 4)
 
 
 def money(c: Column | str) -> Column:
-    """An amount as an exact decimal."""
+    """An amount as an exact decimal. NaN and infinite amounts raise an error: as nulls they
+    would vanish from sums."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.cast(MONEY)
+    broken = F.isnan(c) | (F.abs(c) == float("inf"))
+    return F.when(broken, F.raise_error(F.lit("an amount is not a finite number"))).otherwise(c.cast(MONEY))
 
 
 def line_revenue(price: str = "price", freight: str = "freight_value") -> Column:

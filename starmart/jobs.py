@@ -25,10 +25,12 @@ from starmart.plans import (
     payments,
     quality,
     reports,
+    reviews,
     sellers,
     trends,
 )
-from starmart.plans.warehouse import RawWarehouse
+from starmart.plans.quality import revenue_audit as _revenue_audit
+from starmart.plans.warehouse import RawWarehouse, StoredWarehouse, Warehouse, register_table
 from starmart.plans.warehouse import refresh_warehouse as _refresh
 from starmart.plans.warehouse import warehouse_sql as _warehouse_sql
 from starmart.sources.raw import RawTables, stream_path
@@ -39,13 +41,16 @@ from starmart.sources.schemas import (
     SORT_KEYS,
     WAREHOUSE_SCHEMAS,
 )
-from starmart.sources.storage import input_tag, save_replacing, scratch_dir, write_table
+from starmart.sources.storage import input_tag, path_exists, save_replacing, scratch_dir, write_table
 
 log = logging.getLogger(__name__)
 
 
-def _warehouse(spark: SparkSession, raw_dir: str) -> RawWarehouse:
-    """The warehouse as a plan over the raw exports in ``raw_dir``."""
+def _warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """The warehouse stored in ``raw_dir`` by a refresh, if there is one, else the warehouse as
+    a plan over the raw exports there."""
+    if path_exists(spark, f"{raw_dir.rstrip('/')}/fact_sales"):
+        return StoredWarehouse(spark=spark, root=raw_dir)
     return RawWarehouse.of(spark, raw_dir)
 
 
@@ -62,7 +67,9 @@ def _store(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     if name in PARTITIONED_TABLES:
         parts, exprs = (PARTITION_COLUMN,), {PARTITION_COLUMN: F.year("date_key")}
     n = write_table(wh.table(name), path, WAREHOUSE_SCHEMAS[name], name, SORT_KEYS[name], parts, exprs)
-    log.info("stored %d rows in %s", n, name)
+    spark.sql("CREATE DATABASE IF NOT EXISTS starmart")
+    register_table(spark, "starmart", name, path)
+    log.warning("stored %d rows in %s", n, name)
     return spark.read.parquet(path).select(*WAREHOUSE_SCHEMAS[name].fieldNames())
 
 
@@ -241,6 +248,23 @@ def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Buyers.
+def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return customers.repeat_purchase_interval(_warehouse(spark, raw_dir))
+
+
+def review_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables.open(spark, raw_dir)
+    return reviews.review_report(raw.reviews, raw.orders)
+
+
+def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reviews.review_complaint_words(RawTables.open(spark, raw_dir).reviews)
+
+
+def revenue_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _revenue_audit(RawWarehouse.of(spark, raw_dir))
+
+
 def repeat_customer_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.repeat_customer_rate(_warehouse(spark, raw_dir))
 

@@ -17,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.dimensions import build_dim_customer, build_dim_product, build_dim_seller
+from starmart.sources.raw import TABLE_ORDER
 from starmart.sources.schemas import SORT_KEYS, WAREHOUSE_SCHEMAS
-from starmart.sources.storage import list_names, path_exists, write_table
+from starmart.sources.storage import list_names, path_exists, save_replacing, write_table
 
 Build = Callable[[DataFrame], DataFrame]
 
@@ -75,6 +77,53 @@ def apply_slices(
     return read_version(spark, store, table, max(len(slices), start - 1))
 
 
+def _cuts(pending: DataFrame, slices: int) -> list[tuple[str, int]]:
+    """Ends of consecutive slices of about equal size, as (file, row) positions. Only the files'
+    row counts reach the driver, so a table may be spread unevenly over many files."""
+    order = F.col(TABLE_ORDER)
+    files = (
+        pending.groupBy(order["file"].alias("file"))
+        .agg(F.min(order["row"]).alias("first"), F.max(order["row"]).alias("last"))
+        .orderBy("file")
+        .collect()
+    )
+    total = sum(f["last"] - f["first"] + 1 for f in files)
+    ends, before = [], 0
+    wanted = [total * i // slices for i in range(1, slices + 1)]
+    for f in files:
+        size = f["last"] - f["first"] + 1
+        ends += [(f["file"], f["first"] + w - before - 1) for w in wanted if before < w <= before + size]
+        before += size
+    return sorted(set(ends))
+
+
+def merge_new_rows(
+    spark: SparkSession, store: str, table: str, rows: DataFrame, build: Build, slices: int = 1
+) -> DataFrame:
+    """Merge the rows that came after those merged before, and return the current dimension.
+
+    ``rows`` is the whole raw table with its table order, (file, row). Every version's last
+    position is noted before the version is written, so a stopped run resumes behind the last
+    committed version, and rows in new files or at the end of a file are found by the next run.
+    """
+    root = store.rstrip("/")
+    done = applied_slices(spark, store)
+    position = F.struct(F.col(TABLE_ORDER)["file"].alias("file"), F.col(TABLE_ORDER)["row"].alias("row"))
+
+    def at(end: tuple[str, int]) -> F.Column:
+        return F.struct(F.lit(end[0]).alias("file"), F.lit(end[1]).cast("bigint").alias("row"))
+
+    last = tuple(spark.read.parquet(f"{root}/ends/{done}").first()) if done else None
+    for end in _cuts(rows.where(position > at(last)) if last else rows, slices):
+        part = rows.where(position <= at(end))
+        part = part.where(position > at(last)) if last else part
+        done += 1
+        save_replacing(spark.createDataFrame([end], "file string, row bigint"), f"{root}/ends/{done}")
+        merge_slice(spark, store, table, done, part, build)
+        last = end
+    return read_version(spark, store, table, done)
+
+
 def customer_builder() -> Build:
     return build_dim_customer
 

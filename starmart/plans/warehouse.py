@@ -223,6 +223,17 @@ class StoredWarehouse(Warehouse):
         return self._fact("fact_payments", start, end)
 
 
+def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Make a stored table usable by name, as a view of its declared columns: the folder column
+    of the facts stays hidden, and years that are added later are found without a repair."""
+    full = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        kind = "VIEW" if spark.catalog.getTable(f"{namespace}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {full}")
+    columns = ", ".join(WAREHOUSE_SCHEMAS[name].fieldNames())
+    spark.sql(f"CREATE VIEW {full} AS SELECT {columns} FROM parquet.`{path}`")
+
+
 def refresh_warehouse(
     raw: RawTables,
     root: str,
@@ -256,10 +267,7 @@ def refresh_warehouse(
             partition_by, exprs,
         )
         if namespace:
-            spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-            spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
-            if partition_by:
-                spark.catalog.recoverPartitions(f"{namespace}.{name}")
+            register_table(spark, namespace, name, path)
         counts.append((name, n))
     return counts
 

@@ -21,9 +21,6 @@ from starmart.sources.schemas import RAW_SCHEMAS
 
 TABLE_ORDER = "src_order"
 
-# Inferred Parquet schemas by path, for this process.
-_FILE_SCHEMAS: dict[str, object] = {}
-
 # Tables whose builds keep the last row per key.
 ORDERED_TABLES = ("customers", "sellers", "products", "category_translation")
 
@@ -55,6 +52,7 @@ DATASET_CSV_FILES = {
     "purchase_orders": "*_orders_dataset.csv",
     "order_items": "*_order_items_dataset.csv",
     "order_payments": "*_order_payments_dataset.csv",
+    "order_reviews": "*_order_reviews_dataset.csv",
 }
 
 
@@ -120,13 +118,9 @@ class RawTables:
     def _read(self, name: str, ordered: bool = True) -> DataFrame:
         ordered = ordered and name in ORDERED_TABLES
         if self.fmt == "parquet":
-            # The file's own schema (types may differ from the declared ones; columns are
-            # cast by name below), inferred once per path and process, so later jobs over
-            # the same export skip the footer read.
-            path = self.path(name)
-            if path not in _FILE_SCHEMAS:
-                _FILE_SCHEMAS[path] = self.spark.read.parquet(path).schema
-            df = self.spark.read.schema(_FILE_SCHEMAS[path]).parquet(path)
+            # The file's own schema is read each time: a replaced export that lacks a column
+            # must fail below, not read as nulls.
+            df = self.spark.read.parquet(self.path(name))
             if ordered:
                 df = df.withColumn(
                     TABLE_ORDER,
@@ -194,3 +188,7 @@ class RawTables:
     @property
     def payments(self) -> DataFrame:
         return self.table("order_payments")
+
+    @property
+    def reviews(self) -> DataFrame:
+        return self.table("order_reviews")

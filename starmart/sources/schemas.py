@@ -49,6 +49,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("order_id", S), ("payment_sequential", I), ("payment_type", S),
         ("payment_installments", I), ("payment_value", D),
     ),
+    "order_reviews": _schema(
+        ("review_id", S), ("order_id", S), ("review_score", I), ("review_comment_title", S),
+        ("review_comment_message", S), ("review_creation_date", TS), ("review_answer_timestamp", TS),
+    ),
 }
 
 # Warehouse tables: no column may hold a null once stored.

@@ -70,31 +70,33 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-TABLE_MARKER = "_starmart_table"
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    p, fs = _hadoop_path(spark, path)
-    fs.create(p, True).close()
-
-
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to replace a non-empty folder that this library did not write as a table.
-
-    Replacing a table deletes the folder's files; a marker file left by :func:`write_table`
-    shows that the folder holds nothing else.
-    """
-    if list_names(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/{TABLE_MARKER}"):
+def _marker(path: str) -> str:
+    """The file beside a table's folder that marks the folder as this library's."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{name}.starmart"
+
+
+def claim_table(spark: SparkSession, path: str) -> None:
+    """Mark the folder at ``path`` as a table of this library before it is written.
+
+    Replacing a table deletes the folder's files, so a non-empty folder without the mark is
+    refused. The mark lies outside the folder and is set first: a write that is cut off leaves
+    a folder that the next run may replace."""
+    marker = _marker(path)
+    if path_exists(spark, marker):
+        return
+    old_marker = f"{path.rstrip('/')}/_starmart_table"
+    if list_names(spark, path) and not path_exists(spark, old_marker):
         raise RuntimeError(f"refusing to replace {path}: it is not a table written by starmart")
+    p, fs = _hadoop_path(spark, marker)
+    fs.create(p, True).close()
 
 
 def save_replacing(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what an earlier run of this library
-    wrote there (and only that; see :func:`check_replaceable`)."""
-    spark = df.sparkSession
-    check_replaceable(spark, path)
+    wrote there (and only that; see :func:`claim_table`)."""
+    claim_table(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
-    _touch(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
 
 
 def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
@@ -134,7 +136,7 @@ def write_table(
     library did not write is left alone and the call fails.
     """
     spark = df.sparkSession
-    check_replaceable(spark, path)
+    claim_table(spark, path)
     out = conform(df, schema, table)
     if partition_exprs:
         out = out.withColumns(partition_exprs)
@@ -145,5 +147,4 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _touch(spark, f"{path.rstrip('/')}/{TABLE_MARKER}")
     return int(obs.get["rows"])

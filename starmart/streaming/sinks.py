@@ -20,7 +20,8 @@ def read_raw_stream(
     """A raw table as a stream of Parquet files under ``source`` (a folder or glob), with the
     declared raw schema. Files are taken oldest first; ``max_files_per_trigger`` bounds the
     size of one micro-batch."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    # Without a long age limit, files a week older than the newest one would never be read.
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
