@@ -21,6 +21,7 @@ from starmart.plans import (
     categories,
     customers,
     delivery,
+    facts,
     models,
     payments,
     quality,
@@ -58,15 +59,14 @@ def _warehouse_root(spark: SparkSession, raw_dir: str) -> str:
     return scratch_dir(spark, "warehouse", input_tag(raw_dir))
 
 
-def _store(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Build one warehouse table, replace its stored copy, and return the stored table."""
-    wh = _warehouse(spark, raw_dir)
+def _store(spark: SparkSession, raw_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Replace the stored copy of one warehouse table and return the stored table."""
     path = f"{_warehouse_root(spark, raw_dir)}/{name}"
     parts: tuple[str, ...] = ()
     exprs = None
     if name in PARTITIONED_TABLES:
         parts, exprs = (PARTITION_COLUMN,), {PARTITION_COLUMN: F.year("date_key")}
-    n = write_table(wh.table(name), path, WAREHOUSE_SCHEMAS[name], name, SORT_KEYS[name], parts, exprs)
+    n = write_table(table, path, WAREHOUSE_SCHEMAS[name], name, SORT_KEYS[name], parts, exprs)
     spark.sql("CREATE DATABASE IF NOT EXISTS starmart")
     register_table(spark, "starmart", name, path)
     log.warning("stored %d rows in %s", n, name)
@@ -75,23 +75,29 @@ def _store(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 # Table builds: each replaces its stored table and returns it.
 def build_dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "dim_customer")
+    return _store(spark, raw_dir, "dim_customer", _warehouse(spark, raw_dir).table("dim_customer"))
 
 
 def build_dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "dim_seller")
+    return _store(spark, raw_dir, "dim_seller", _warehouse(spark, raw_dir).table("dim_seller"))
 
 
 def build_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "dim_product")
+    return _store(spark, raw_dir, "dim_product", _warehouse(spark, raw_dir).table("dim_product"))
 
 
 def build_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "fact_sales")
+    return _store(spark, raw_dir, "fact_sales", _warehouse(spark, raw_dir).table("fact_sales"))
 
 
 def build_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "fact_payments")
+    return _store(spark, raw_dir, "fact_payments", _warehouse(spark, raw_dir).table("fact_payments"))
+
+
+def build_fact_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables.open(spark, raw_dir)
+    table = facts.build_fact_reviews(raw.reviews, raw.orders, raw.unordered("customers"))
+    return _store(spark, raw_dir, "fact_reviews", table)
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -152,6 +158,16 @@ def state_share(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_Y
     return reports.state_share(_warehouse(spark, raw_dir), year)
 
 
+def dashboard_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All dashboard reports of all years from the stored tables; raw exports are stored first."""
+    wh = _warehouse(spark, raw_dir)
+    if not isinstance(wh, StoredWarehouse):
+        root = _warehouse_root(spark, raw_dir)
+        _refresh(RawTables.open(spark, raw_dir), root)
+        wh = StoredWarehouse(spark=spark, root=root)
+    return reports.dashboard_reports(wh)
+
+
 # Revenue over time.
 def yearly_kpis_all_years(spark: SparkSession, raw_dir: str) -> DataFrame:
     return trends.yearly_kpis_all_years(_warehouse(spark, raw_dir))

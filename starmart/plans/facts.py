@@ -1,4 +1,4 @@
-"""The two warehouse facts: sold lines and payments of delivered orders."""
+"""The warehouse facts: sold lines, payments and reviews of delivered orders."""
 
 from __future__ import annotations
 
@@ -101,7 +101,22 @@ def build_fact_payments(
     )
 
 
-# Reference SQL (DuckDB, raw tables as views) for the two facts.
+def build_fact_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every review of a delivered order, with the buying person and the purchase date.
+
+    An order with two reviews has both, and a review given for two orders appears for each.
+    """
+    return reviews.join(delivered_orders(orders, customers), "order_id").select(
+        "review_id",
+        "order_id",
+        F.col("person").alias("customer_id"),
+        "review_score",
+        F.col("review_creation_date").cast("date").alias("review_date"),
+        "date_key",
+    )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the facts.
 FACT_SALES_SQL = """
 SELECT i.order_id, i.order_item_id AS line_item_id, c.customer_unique_id AS customer_id,
        i.product_id, i.seller_id, CAST(o.order_purchase_timestamp AS DATE) AS date_key,
@@ -118,3 +133,12 @@ FROM order_payments p
 JOIN purchase_orders o ON p.order_id = o.order_id AND o.order_status = 'delivered'
 JOIN customers c ON o.customer_id = c.customer_id
 """
+
+FACT_REVIEWS_SQL = """
+SELECT r.review_id, r.order_id, c.customer_unique_id AS customer_id, r.review_score,
+       CAST(r.review_creation_date AS DATE) AS review_date,
+       CAST(o.order_purchase_timestamp AS DATE) AS date_key
+FROM order_reviews r
+JOIN purchase_orders o ON r.order_id = o.order_id AND o.order_status = 'delivered'
+JOIN customers c ON o.customer_id = c.customer_id
+"""

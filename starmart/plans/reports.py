@@ -7,6 +7,8 @@ outside the calendar never count. Revenue is price plus freight, summed exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,45 @@ def state_share(wh: Warehouse, year: str = DEFAULT_YEAR) -> DataFrame:
     return share_of_total(revenue_by_state(wh, year), "total_sales")
 
 
+#: The dashboard's reports, each with the column that labels its rows (none: a single row).
+DASHBOARD = (
+    (yearly_kpis, None),
+    (monthly_revenue, "month"),
+    (top_categories, "category_name"),
+    (payment_mix, "payment_type"),
+    (installment_profile, "payment_installments"),
+    (revenue_by_state, "state"),
+)
+
+
+def dashboard_reports(wh: Warehouse, cap: str = YEAR_CAP) -> DataFrame:
+    """Every dashboard report of every calendar year up to ``cap``, one row per measure:
+    year, report, label, measure, value.
+
+    Over a stored warehouse each report reads only its year's folder of the facts.
+    """
+    parts = []
+    for (year,) in available_years(wh, cap).collect():
+        for report, label in DASHBOARD:
+            rows = report(wh, year)
+            measures = F.array(
+                *(
+                    F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in rows.columns
+                    if c != label
+                )
+            )
+            parts.append(
+                rows.select(
+                    F.lit(year).alias("year"),
+                    F.lit(report.__name__).alias("report"),
+                    (F.col(label).cast("string") if label else F.lit("")).alias("label"),
+                    F.inline(measures),
+                )
+            )
+    return reduce(DataFrame.union, parts)
+
+
 # Reference SQL for the default parameters (year '2018', k 10).
 YEARLY_KPIS_SQL = with_tables("fact_sales", "dim_date") + f"""
 SELECT COALESCE({sql_sum(REVENUE)}, 0.0) AS total_revenue,
@@ -172,3 +213,34 @@ SELECT state, total_sales,
             ELSE total_sales / SUM(total_sales) OVER () END AS share
 FROM rev
 """
+
+_PAID = sql_sum("CAST(f.payment_value AS DECIMAL(18,4))")
+
+DASHBOARD_REPORTS_SQL = with_tables(
+    "fact_sales", "fact_payments", "dim_date", "dim_product", "dim_customer"
+) + f"""
+, kpis AS (
+  SELECT d.year, COALESCE({sql_sum(REVENUE)}, 0.0) AS total_revenue,
+         COUNT(DISTINCT f.order_id) AS total_orders, COUNT(DISTINCT f.customer_id) AS total_customers
+  FROM dim_date d LEFT JOIN fact_sales f ON f.date_key = d.date_key GROUP BY d.year),
+installments AS (
+  SELECT d.year, CAST(f.payment_installments AS VARCHAR) AS label,
+         COUNT(DISTINCT f.order_id) AS num_orders, {_PAID} AS total_value
+  FROM {CAL_PAYMENTS} WHERE f.payment_installments > 0 GROUP BY d.year, f.payment_installments),
+answers AS (
+  SELECT year, 'yearly_kpis' AS report, '' AS label, 'total_revenue' AS measure, total_revenue AS value FROM kpis
+  UNION ALL SELECT year, 'yearly_kpis', '', 'total_orders', total_orders FROM kpis
+  UNION ALL SELECT year, 'yearly_kpis', '', 'total_customers', total_customers FROM kpis
+  UNION ALL SELECT d.year, 'monthly_revenue', CAST(d.month AS VARCHAR), 'monthly_revenue', {sql_sum(REVENUE)}
+    FROM {CAL_SALES} GROUP BY d.year, d.month
+  UNION ALL (SELECT d.year, 'top_categories', p.category_name, 'total_sales', COUNT(*)
+    FROM {CAL_SALES} JOIN dim_product p ON f.product_id = p.product_id GROUP BY d.year, p.category_name
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY d.year ORDER BY COUNT(*) DESC, p.category_name) <= 10)
+  UNION ALL SELECT d.year, 'payment_mix', f.payment_type, 'total_payment', {_PAID}
+    FROM {CAL_PAYMENTS} GROUP BY d.year, f.payment_type
+  UNION ALL SELECT year, 'installment_profile', label, 'num_orders', num_orders FROM installments
+  UNION ALL SELECT year, 'installment_profile', label, 'total_value', total_value FROM installments
+  UNION ALL SELECT d.year, 'revenue_by_state', c.state, 'total_sales', {sql_sum(REVENUE)}
+    FROM {CAL_SALES} JOIN dim_customer c ON f.customer_id = c.customer_id GROUP BY d.year, c.state)
+SELECT year, report, label, measure, CAST(value AS DOUBLE) AS value FROM answers WHERE year <= '2018'
+"""

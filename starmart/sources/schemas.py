@@ -79,6 +79,10 @@ WAREHOUSE_SCHEMAS: dict[str, StructType] = {
         ("order_id", S), ("customer_id", S), ("payment_sequential", I), ("payment_type", S),
         ("payment_installments", I), ("payment_value", D), ("date_key", DT), nullable=False,
     ),
+    "fact_reviews": _schema(
+        ("review_id", S), ("order_id", S), ("customer_id", S), ("review_score", I),
+        ("review_date", DT), ("date_key", DT), nullable=False,
+    ),
 }
 
 SORT_KEYS: dict[str, tuple[str, ...]] = {
@@ -88,9 +92,10 @@ SORT_KEYS: dict[str, tuple[str, ...]] = {
     "dim_seller": ("seller_id",),
     "fact_sales": ("date_key", "order_id"),
     "fact_payments": ("date_key", "order_id", "payment_sequential"),
+    "fact_reviews": ("date_key", "order_id", "review_id"),
 }
 
 # Facts are stored partitioned by the purchase year so that reports for one year read one
 # folder. The column exists only in storage; it is not part of the table schema above.
 PARTITION_COLUMN = "order_year"
-PARTITIONED_TABLES = ("fact_sales", "fact_payments")
+PARTITIONED_TABLES = ("fact_sales", "fact_payments", "fact_reviews")
