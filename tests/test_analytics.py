@@ -138,7 +138,11 @@ def test_segments_assign_nearest_centre(spark):
 
 def test_forecast_matches_least_squares(spark):
     wh = RawWarehouse.of(spark, raw_dir("sf0.01"))
-    monthly = models.monthly_category_lines(wh).toPandas()
+    monthly = (
+        models.monthly_product_lines(wh).join(wh.dim_product(), "product_id")
+        .groupBy("category_name", "month").agg({"lines": "sum"})
+        .toDF("category_name", "month", "lines").toPandas()
+    )
     got = models.category_demand_forecast(wh).toPandas()
     last = wh.calendar_facts("sales").agg(F.max("date_key")).first()[0]
     end = last.year * 12 + last.month - 1
