@@ -26,6 +26,7 @@ SEED = 42
 ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
 SIGN = np.uint64(1 << 63)
 HASHES_AT_ONCE = 1 << 16
+NODES_AT_ONCE = 1 << 14
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -81,24 +82,33 @@ class GrayIndex:
     def search(
         self, queries: np.ndarray, radius: int, at_once: int = 512
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query number, pattern number) that differ in at most ``radius`` counting bits,
-        in blocks of queries so that memory stays bounded."""
+        """Pairs (query number, pattern number) that differ in at most ``radius`` counting bits.
+
+        Queries are taken in blocks, and where many of them stay close to many nodes, as in a
+        large group of near copies, the walk goes on in pieces, so that memory stays bounded."""
         for start in range(0, len(queries), at_once):
             part = queries[start : start + at_once]
-            who = np.repeat(np.arange(len(part)), len(self.levels[0][0]))
-            node = np.tile(np.arange(len(self.levels[0][0])), len(part))
-            apart = np.zeros(len(who), np.uint8)
-            for depth, (values, masks) in enumerate(self.levels):
+            top = len(self.levels[0][0])
+            who = np.repeat(np.arange(len(part)), top)
+            waiting = [(0, who, np.tile(np.arange(top), len(part)), np.zeros(len(who), np.uint8))]
+            while waiting:
+                depth, who, node, apart = waiting.pop()
                 if depth:
                     node = (node[:, None] * self.fanout + np.arange(self.fanout)).ravel()
-                    real = node < len(values)
+                    real = node < len(self.levels[depth][0])
                     who = np.repeat(who, self.fanout)[real]
                     apart = np.repeat(apart, self.fanout)[real]
                     node = node[real]
+                values, masks = self.levels[depth]
                 apart = apart + np.bitwise_count((part[who] ^ values[node]) & masks[node])
                 near = apart <= radius
                 who, node, apart = who[near], node[near], apart[near]
-            yield who + start, node
+                if depth == len(self.levels) - 1:
+                    yield who + start, node
+                    continue
+                for i in range(0, len(who), NODES_AT_ONCE):
+                    piece = slice(i, i + NODES_AT_ONCE)
+                    waiting.append((depth + 1, who[piece], node[piece], apart[piece]))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -176,13 +186,12 @@ def near_links(
         codes = table.column("fingerprint").to_numpy().view(np.uint64)
         own = np.flatnonzero(table.column("own").to_numpy())
         own = own[np.argsort(table.column("gray").to_numpy()[own])]
-        left, right = [], []
+        a = b = ids[:0]
         for who, node in GrayIndex(codes[own]).search(codes, max_bits):
             other = who != own[node]
-            a, b = star_links(ids[who[other]], ids[own[node[other]]])
-            left.append(a)
-            right.append(b)
-        a, b = star_links(np.concatenate(left), np.concatenate(right))
+            if other.any():
+                left, right = ids[who[other]], ids[own[node[other]]]
+                a, b = star_links(np.append(a, left), np.append(b, right))
         return pa.table({"a": a, "b": b})
 
     visits = members.mapInArrow(

@@ -87,6 +87,18 @@ def test_gray_index_finds_all_within_radius():
     assert found == set(zip(*np.nonzero(far <= 2)))
 
 
+def test_gray_index_searches_a_crowd_of_near_copies_in_pieces():
+    rng = np.random.default_rng(4)
+    flips = [sum(1 << int(b) for b in rng.choice(14, 3, replace=False)) for _ in range(3000)]
+    codes = np.unique(np.uint64(0xABCDEF0123456789) ^ np.array(flips, np.uint64))
+    queries = np.repeat(codes, 4)
+    found = list(near_dedup.GrayIndex(codes).search(queries, 2))
+    assert max(len(who) for who, _ in found) <= 16 * near_dedup.NODES_AT_ONCE
+    pairs = {(a, b) for who, node in found for a, b in zip(who.tolist(), node.tolist())}
+    near = np.nonzero(np.bitwise_count(queries[:, None] ^ codes) <= 2)
+    assert pairs == set(zip(*(x.tolist() for x in near)))
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, no_docs, tmp_path):
     path = token_files.default_tokenizer()
     parts = token_files.write_token_files(docs, str(tmp_path / "ids"), path, length=64)
