@@ -1,7 +1,8 @@
 """Removing lines that repeat across documents, exactly or with a few characters changed.
 
-Two lines within ``max_edits`` edits of each other must agree in one of ``max_edits + 1``
-segments of the shorter one. Segments of every line are indexed by the line's length, the
+How many edits two lines may be apart depends on the length of the shorter one, so that short lines
+with different meanings stay apart; the shortest must be equal. Two lines within ``k`` edits of each
+other must agree in one of ``k + 1`` segments of the shorter one. Segments of every line are indexed by the line's length, the
 segment's number and its characters; every line looks up those of its own substrings that could
 be such a segment, given where the edits before and after it can have moved it. What the index
 returns is verified by edit distance.
@@ -20,7 +21,8 @@ from starmart.llm.components import connected_components
 from starmart.sources.storage import checkpointed
 
 MAX_EDITS = 2
-MIN_CHARS = 40
+#: A line may differ by one edit for each so many characters that it has, up to ``max_edits``.
+CHARS_PER_EDIT = 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 KEYS = "key bigint, line_id bigint, parity bigint, n_chars int"
@@ -68,9 +70,10 @@ def within_edits(a: str, b: str, most: int) -> bool:
 
 
 def segment_keys(
-    lines: list[str], ids: np.ndarray, most: int, lookups: bool
+    lines: list[str], ids: np.ndarray, most: int, lookups: bool, chars_per_edit: int = 1
 ) -> dict[str, np.ndarray]:
     """The index entries of some distinct lines, or their ``lookups``, as columns named in KEYS.
+    Lines too short for an edit have none.
 
     ``parity`` has a bit for each hash of two neighbouring characters that occurs an odd number
     of times. One edit changes at most four of the pairs, so lines whose parities differ in more
@@ -100,27 +103,31 @@ def segment_keys(
         out["n_chars"].append(size[rows].astype(np.int32))
 
     for shorter in range(most + 1 if lookups else 1):
-        length = size - shorter
-        for i in range(most + 1):
-            low, high = length * i // (most + 1), length * (i + 1) // (most + 1)
-            if not lookups:
-                add(np.arange(len(lines)), length, i, low, high - low)
-                continue
-            first = max(-i, shorter - (most - i))
-            for move in range(first, min(i, shorter + most - i) + 1):
-                rows = np.flatnonzero((low + move >= 0) & (high + move <= size) & (length > most))
-                add(rows, length[rows], i, low[rows] + move, (high - low)[rows])
+        edits = np.minimum(most, (size - shorter) // chars_per_edit)
+        for k in range(max(1, shorter), most + 1):
+            own = np.flatnonzero((edits == k) & (size - shorter > k))
+            length = size[own] - shorter
+            for i in range(k + 1):
+                low, high = length * i // (k + 1), length * (i + 1) // (k + 1)
+                if not lookups:
+                    add(own, length, i, low, high - low)
+                    continue
+                first = max(-i, shorter - (k - i))
+                for move in range(first, min(i, shorter + k - i) + 1):
+                    fits = (low + move >= 0) & (high + move <= size[own])
+                    add(own[fits], length[fits], i, low[fits] + move, (high - low)[fits])
     return {name: np.concatenate(parts) for name, parts in out.items()}
 
 
-def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(``doc_id``, ``line_no``, ``line``) of the lines with at least ``min_chars`` characters."""
+def lines_with_words(docs: DataFrame) -> DataFrame:
+    """(``doc_id``, ``line_no``, ``line``) of the lines that hold a letter or a digit."""
     lines = docs.select(F.col("doc_id").cast("bigint"), F.posexplode(F.split("text", "\n")))
-    return lines.toDF("doc_id", "line_no", "line").where(F.char_length("line") >= min_chars)
+    return lines.toDF("doc_id", "line_no", "line").where(F.col("line").rlike(r"[\p{L}\p{N}]"))
 
 
-def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Links (``a``, ``b``) between the ids of different lines within ``max_edits`` edits.
+def similar_lines(lines: DataFrame, max_edits: int, chars_per_edit: int = 1) -> DataFrame:
+    """Links (``a``, ``b``) between the ids of different lines within ``max_edits`` edits, or
+    fewer where the shorter line has less than ``chars_per_edit`` characters for each.
     ``lines`` has ``line_id``, a 64-bit hash of ``line``, and may repeat."""
 
     def keys(lookups: bool, suffix: str) -> DataFrame:
@@ -129,10 +136,11 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
                 ids, first = np.unique(b.column("line_id").to_numpy(), return_index=True)
                 if len(ids):
                     distinct = b.column("line").take(pa.array(first)).to_pylist()
-                    found = segment_keys(distinct, ids, max_edits, lookups)
+                    found = segment_keys(distinct, ids, max_edits, lookups, chars_per_edit)
                     yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in found.items()})
 
-        found = lines.select("line_id", "line").mapInArrow(run, KEYS).repartition("key").distinct()
+        editable = lines.where(F.char_length("line") >= chars_per_edit).select("line_id", "line")
+        found = editable.mapInArrow(run, KEYS).repartition("key").distinct()
         return found.toDF("key", *(name + suffix for name in ("line_", "parity_", "n_")))
 
     entries, lookups = keys(False, "a"), keys(True, "b")
@@ -155,7 +163,7 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     def verify(batches):
         for b in batches:
             near = [
-                within_edits(x, y, max_edits)
+                within_edits(x, y, min(max_edits, min(len(x), len(y)) // chars_per_edit))
                 for x, y in zip(b["line_a"].to_pylist(), b["line_b"].to_pylist(), strict=True)
             ]
             yield b.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
@@ -164,17 +172,18 @@ def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
+    docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_long_lines`` and ``repeated``, the numbers (from 0)
+    """One row per document: ``doc_id``, ``n_lines`` and ``repeated``, the numbers (from 0)
     of its lines that repeat an earlier line of this or another document.
 
-    Lines of at least ``min_chars`` characters count; shorter ones are never repeats. Equal lines
-    and lines within ``max_edits`` edits form classes, links between them included; the line that
-    comes first by (doc_id, line number) is no repeat. Lines are known by a 64-bit hash. Null and
+    Lines with a letter or a digit count; blank lines and rules are never repeats. Equal lines of any
+    length and lines within ``max_edits`` edits, at most one for each ``chars_per_edit`` characters
+    of the shorter, form classes, links between them included; the line that comes first by
+    (doc_id, line number) is no repeat. Lines are known by a 64-bit hash. Null and
     empty texts have no lines."""
-    lines = long_lines(docs, min_chars).withColumn("line_id", F.xxhash64("line"))
-    classes = connected_components(similar_lines(lines, max_edits))
+    lines = lines_with_words(docs).withColumn("line_id", F.xxhash64("line"))
+    classes = connected_components(similar_lines(lines, max_edits, chars_per_edit))
     where = lines.select("doc_id", "line_no", "line_id")
     where = where.join(classes, where["line_id"] == classes["node"], "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("class_id")
@@ -194,7 +203,7 @@ def repeated_lines(
     return (
         counts.union(repeats).union(none)
         .groupBy("doc_id")
-        .agg(F.sum("n").alias("n_long_lines"), F.sort_array(F.collect_list("line_no")).alias("repeated"))
+        .agg(F.sum("n").alias("n_lines"), F.sort_array(F.collect_list("line_no")).alias("repeated"))
     )
 
 

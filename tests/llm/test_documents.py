@@ -258,8 +258,39 @@ def test_repeated_lines_are_taken_out_once(spark):
     rows = [(1, f"{line}\nshort"), (2, f"short\n{line}!\n{line}"), (3, None), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = line_dedup.repeated_lines(docs)
-    assert {r.doc_id: r.repeated for r in found.collect()} == {1: [], 2: [1, 2], 3: [], 4: []}
-    assert text_of(line_dedup.without_lines(docs, found)) == {1: rows[0][1], 2: "short", 3: None, 4: ""}
+    assert {r.doc_id: r.repeated for r in found.collect()} == {1: [], 2: [0, 1, 2], 3: [], 4: []}
+    assert text_of(line_dedup.without_lines(docs, found)) == {1: rows[0][1], 2: "", 3: None, 4: ""}
+
+
+def test_short_lines_repeat_with_fewer_edits(spark):
+    notice, name = "Released under the MIT License.", "Chapter 1"
+    rows = [
+        (1, f"{notice}\n{name}\n---\n\nok"),
+        (2, f"{notice}\n{name}\n---\n\nok"),
+        (3, f"{notice[:-1]}\nChapter 2\nReleased under the BSD License.\nOK"),
+    ]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: (r.n_lines, r.repeated) for r in found.collect()} == {
+        1: (3, []), 2: (3, [0, 1, 4]), 3: (4, [0])
+    }
+
+
+def test_similar_lines_allow_edits_by_length(spark):
+    rng = random.Random(6)
+    lines = set()
+    for n in [*range(16, 24), *range(36, 44)] * 3:
+        base = "".join(rng.choice("abé ") for _ in range(n))
+        for _ in range(6):
+            cut = rng.randrange(n)
+            lines.add(base[:cut] + rng.choice(["", "b", "zz"]) + base[cut + rng.randint(0, 2) :])
+    frame = spark.createDataFrame([(x,) for x in lines], "line string").withColumn("line_id", F.xxhash64("line"))
+    ids = dict(frame.collect())
+    got = {frozenset(r) for r in line_dedup.similar_lines(frame, 2, 20).collect()}
+    assert got == {
+        frozenset((ids[a], ids[b]))
+        for a in lines for b in lines
+        if a < b and plain_edits(a, b) <= min(2, min(len(a), len(b)) // 20)
+    }
 
 
 def test_derived_records_refer_to_their_response(spark):
