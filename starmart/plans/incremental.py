@@ -77,9 +77,10 @@ def apply_slices(
     return read_version(spark, store, table, max(len(slices), start - 1))
 
 
-def _cuts(pending: DataFrame, slices: int) -> list[tuple[str, int]]:
-    """Ends of consecutive slices of about equal size, as (file, row) positions. Only the files'
-    row counts reach the driver, so a table may be spread unevenly over many files."""
+def _cuts(pending: DataFrame, slices: int) -> list[dict[str, int]]:
+    """Consecutive slices of about equal size: for each, the last row it takes from each of its
+    files, in table order. Only the files' row counts reach the driver, so a table may be spread
+    unevenly over many files."""
     order = F.col(TABLE_ORDER)
     files = (
         pending.groupBy(order["file"].alias("file"))
@@ -88,13 +89,17 @@ def _cuts(pending: DataFrame, slices: int) -> list[tuple[str, int]]:
         .collect()
     )
     total = sum(f["last"] - f["first"] + 1 for f in files)
-    ends, before = [], 0
-    wanted = [total * i // slices for i in range(1, slices + 1)]
+    wanted = sorted({total * i // slices for i in range(1, slices + 1)})
+    cuts, taken, before = [], {}, 0
     for f in files:
         size = f["last"] - f["first"] + 1
-        ends += [(f["file"], f["first"] + w - before - 1) for w in wanted if before < w <= before + size]
+        for w in wanted:
+            if before < w <= before + size:
+                cuts.append({**taken, f["file"]: f["first"] + w - before - 1})
+                taken = {}
+        taken[f["file"]] = f["last"]
         before += size
-    return sorted(set(ends))
+    return cuts
 
 
 def merge_new_rows(
@@ -102,23 +107,36 @@ def merge_new_rows(
 ) -> DataFrame:
     """Merge the rows that came after those merged before, and return the current dimension.
 
-    ``rows`` is the whole raw table with its table order, (file, row). Every version's last
-    position is noted before the version is written, so a stopped run resumes behind the last
-    committed version, and rows in new files or at the end of a file are found by the next run.
+    ``rows`` is the whole raw table with its table order, (file, row). The last merged row of each
+    file is noted before a version is written, so a stopped run resumes behind the last committed
+    version, and rows in new files, whatever their names, or at the end of a file are found by the
+    next run. Rows found by a later run replace those of earlier runs; within a run the table order
+    decides. A store without these notes gets the whole table merged again.
     """
     root = store.rstrip("/")
     done = applied_slices(spark, store)
-    position = F.struct(F.col(TABLE_ORDER)["file"].alias("file"), F.col(TABLE_ORDER)["row"].alias("row"))
+    order = F.col(TABLE_ORDER)
+    position = F.struct(order["file"].alias("file"), order["row"].alias("row"))
 
     def at(end: tuple[str, int]) -> F.Column:
         return F.struct(F.lit(end[0]).alias("file"), F.lit(end[1]).cast("bigint").alias("row"))
 
-    last = tuple(spark.read.parquet(f"{root}/ends/{done}").first()) if done else None
-    for end in _cuts(rows.where(position > at(last)) if last else rows, slices):
-        part = rows.where(position <= at(end))
+    merged, pending = {}, rows
+    if done and path_exists(spark, f"{root}/merged/{done}"):
+        seen = spark.read.parquet(f"{root}/merged/{done}")
+        merged = dict(seen.collect())
+        seen = F.broadcast(seen.toDF("merged_file", "merged_row"))
+        pending = rows.join(seen, order["file"] == F.col("merged_file"), "left")
+        pending = pending.where(order["row"] > F.coalesce("merged_row", F.lit(-1))).select(rows.columns)
+    last = None
+    for cut in _cuts(pending, slices):
+        end = list(cut.items())[-1]
+        part = pending.where(position <= at(end))
         part = part.where(position > at(last)) if last else part
         done += 1
-        save_replacing(spark.createDataFrame([end], "file string, row bigint"), f"{root}/ends/{done}")
+        merged |= cut
+        notes = spark.createDataFrame(list(merged.items()), "file string, row bigint")
+        save_replacing(notes.coalesce(1), f"{root}/merged/{done}")
         merge_slice(spark, store, table, done, part, build)
         last = end
     return read_version(spark, store, table, done)

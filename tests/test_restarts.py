@@ -59,6 +59,23 @@ def test_merges_see_uneven_files_and_rows_added_later(spark, tmp_path):
             assert_same_rows(rows_of(got), rows_of(build_dim_customer(rows)))
 
 
+def test_merges_see_new_files_whatever_their_names(spark, tmp_path):
+    whole = spark.read.parquet(f"{raw_dir('sf0.001')}/customers.parquet").toPandas()
+    whole = whole.drop_duplicates("customer_unique_id")
+    folder = tmp_path / "raw" / "customers.parquet"
+    folder.mkdir(parents=True)
+    third = len(whole) // 3
+    for i, name in enumerate(("part-7", "part-0", "part-3")):
+        whole[i * third : (i + 1) * third].to_parquet(folder / f"{name}.parquet")
+        rows = RawTables(spark, str(tmp_path / "raw")).customers
+        for _ in range(2):  # the second merge finds nothing new
+            got = incremental.merge_new_rows(
+                spark, str(tmp_path / "store"), "dim_customer", rows, incremental.customer_builder(), 2
+            )
+            assert_same_rows(rows_of(got), rows_of(build_dim_customer(rows)))
+        assert incremental.applied_slices(spark, str(tmp_path / "store")) == 2 * (i + 1)
+
+
 def test_amounts_that_are_no_numbers_raise(spark):
     for bad in (float("nan"), float("inf")):
         lines = spark.createDataFrame([(1.0, 2.0), (bad, 0.0)], "price double, freight_value double")
