@@ -21,8 +21,19 @@ SCHEMA = (
     "record_id string, record_type string, refers_to string, target_uri string, "
     "warc_date string, content_type string, block_digest string, record binary"
 )
+#: A head ends at the first text or element that cannot stand in it, as its end tag may be left out.
 HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)
+    | <head\b[^>]*> (?:
+        \s+
+        | <!--.*?(?:-->|\Z)
+        | <(script|style|template|noscript|noframes)\b.*?(?:</\2\s*>|\Z)
+        | <title\b.*?(?:</title\s*>|(?=</head\s*>|<body\b)|\Z)
+        | <(?:meta|link|base|basefont|bgsound)\b(?:(?:"[^"]*"|'[^']*'|[^"'>])*+>|[^>]*>)
+        | <[!?][^>]*>
+        | </(?!(?:head|body|html|br)\b)[^>]*>
+    )*+""", re.S | re.I | re.X
 )
 BREAK = re.compile(
     r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|header|footer|nav|aside"

@@ -305,3 +305,13 @@ def test_derived_records_refer_to_their_response(spark):
     assert block == b"One & two\nthree\r\n\r\n"
     content = notes.record.decode()
     assert text.record_id in content and "source-payload-digest: sha1:P" in content and "x-made-up: yes" in content
+
+
+def test_a_head_without_end_tag_hides_only_itself():
+    head = (
+        "<html><head><meta charset=utf-8><meta name=d content='a > b'>\n<title>T</title>"
+        "<script>'<p>no</p>'</script><!-- <p>no --><link rel=x>"
+    )
+    for rest in ("<body>One<p>two", "</head><body>One<p>two", "<div>One</div>two", "One<p>two", "<header>One</header>two"):
+        assert warc_derivatives.plain_text(head + rest) == "One\ntwo"
+    assert warc_derivatives.plain_text("<head><title>T</head><p>One") == "One"
