@@ -60,6 +60,20 @@ def find(fields: list[tuple[str, str]], name: str) -> str | None:
     return next((v for k, v in fields if k.lower() == name.lower()), None)
 
 
+def inflated(body: bytes) -> bytes:
+    """The contents of all gzip members of ``body``, or of its zlib stream. What follows them and is
+    no member is left out; a body that does not begin with one stays as it is."""
+    parts, rest = [], body
+    while rest:
+        member = zlib.decompressobj(wbits=47)
+        try:
+            parts.append(member.decompress(rest))
+        except zlib.error:
+            break
+        rest = member.unused_data
+    return b"".join(parts) if parts else body
+
+
 def decoded(fields: list[tuple[str, str]], body: bytes) -> bytes:
     """The payload without its transfer and content encodings; as it is where they are broken."""
     if (find(fields, "Transfer-Encoding") or "").lower() == "chunked":
@@ -72,10 +86,7 @@ def decoded(fields: list[tuple[str, str]], body: bytes) -> bytes:
                 break
         body = b"".join(parts) or body
     if (find(fields, "Content-Encoding") or "").lower() in ("gzip", "deflate"):
-        try:
-            body = zlib.decompressobj(wbits=47).decompress(body)
-        except zlib.error:
-            pass
+        body = inflated(body)
     return body
 
 

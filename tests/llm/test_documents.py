@@ -1,6 +1,7 @@
 """Each operation against a plain version of itself, on small texts made up for the tests, with
 null, empty, repeated and very long rows and with extra columns that could clash."""
 
+import gzip
 import random
 import re
 import zlib
@@ -315,3 +316,11 @@ def test_a_head_without_end_tag_hides_only_itself():
     for rest in ("<body>One<p>two", "</head><body>One<p>two", "<div>One</div>two", "One<p>two", "<header>One</header>two"):
         assert warc_derivatives.plain_text(head + rest) == "One\ntwo"
     assert warc_derivatives.plain_text("<head><title>T</head><p>One") == "One"
+
+
+def test_all_gzip_members_of_a_body_are_decoded():
+    fields = [("Content-Encoding", "gzip")]
+    body = gzip.compress(b"one ") + gzip.compress(b"") + gzip.compress(b"two")
+    assert warc_derivatives.decoded(fields, body) == b"one two"
+    assert warc_derivatives.decoded(fields, body + bytes(8)) == b"one two"
+    assert warc_derivatives.decoded(fields, b"plain") == b"plain"
