@@ -2,6 +2,9 @@
 
 ``run(spark, folder)`` applies the stages to the documents of a folder of tables. Every stage's
 result is written as Parquet and read again, so a lost executor never costs more than a stage.
+
+A document without an id gets one made from its text in the first stage and is then treated like
+any other. Of rows that share an id, near-duplicate removal keeps one.
 """
 
 from __future__ import annotations
@@ -16,17 +19,23 @@ from starmart.sources.storage import scratch_dir
 
 #: The mixture takes this share of the words that are left, each document at most once.
 MIXTURE_SHARE = 0.9
+#: Ids made for documents without one start here, so that a copy with an id of its own is preferred.
+MADE_IDS = 1 << 62
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language; ``lang`` becomes the predicted one."""
-    found = language_id.predict_languages(docs, queries.train_languages(docs))
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN).select("doc_id", "lang_pred")
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Drops documents without a recognisable language; ``lang`` becomes the predicted one. Null
+    ids are filled, equal texts getting the same."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(MADE_IDS))
+    docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), made))
+    found = language_id.with_languages(docs, queries.train_languages(docs))
+    known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
+    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
+    """Keeps the document with the smallest id of each group of near copies, in a single row."""
+    docs = near_dedup.one_row_per_id(docs)
     groups = near_dedup.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
     return near_dedup.keep_one_per_group(docs, groups).select(*docs.columns)
 

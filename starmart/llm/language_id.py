@@ -15,6 +15,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.sources.storage import checkpointed
 
@@ -158,6 +159,18 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return source.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
+def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the language of each row's whole text as ``lang_pred``. The prediction stays
+    with its row, so ids may repeat or be null."""
+
+    def run(batches):
+        for b in batches:
+            found = [model.predict(t)[0] for t in b.column("text").to_pylist()]
+            yield b.append_column("lang_pred", pa.array(found, pa.string()))
+
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("lang_pred", StringType())]))
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """Whether a document is kept from training, by the checksum of its id's digits."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))

@@ -221,6 +221,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     )
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with a single row for each ``doc_id``: the largest by its other columns, in their
+    order. Only rows whose id repeats are moved."""
+    repeated = checkpointed(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    others = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(others).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("doc_id", "row.*"))
+
+
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that stand for their group: those whose id is the component's."""
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import (
     decontamination,
     language_id,
@@ -324,3 +325,17 @@ def test_all_gzip_members_of_a_body_are_decoded():
     assert warc_derivatives.decoded(fields, body) == b"one two"
     assert warc_derivatives.decoded(fields, body + bytes(8)) == b"one two"
     assert warc_derivatives.decoded(fields, b"plain") == b"plain"
+
+
+def test_pipeline_keeps_documents_with_null_or_repeated_ids(spark):
+    rng = random.Random(8)
+    common = {"en": "the of and to in is that for it was", "de": "der die und das ist nicht mit von zu ein"}
+    rows = [(i, " ".join(rng.choices(common[lang].split(), k=60)), lang) for i in range(40) for lang in [("en", "de")[i % 2]]]
+    nameless = [(None, " ".join(rng.choices(common["en"].split(), k=60)), None) for _ in range(2)]
+    odd = [rows[3], rows[3], *nameless, nameless[0], (None, rows[5][1], None), (None, None, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
+    known = spark.createDataFrame(corpus_pipeline.identify_languages(spark, docs, "").collect(), docs.schema)
+    assert Counter(r.text for r in known.collect()) == Counter(text for _, text, _ in rows + odd if text)
+    left = corpus_pipeline.drop_near_duplicates(spark, known, "").collect()
+    assert sorted(r.text for r in left) == sorted({text for _, text, _ in rows + nameless})
+    assert {r.doc_id for r in left if r.doc_id < 40} == set(range(40)) and len({r.doc_id for r in left}) == 42
