@@ -15,7 +15,6 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.sources.storage import checkpointed
 
@@ -159,16 +158,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return source.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
-def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with the language of each row's whole text as ``lang_pred``. The prediction stays
-    with its row, so ids may repeat or be null."""
+def language(text: str, model: LanguageModel) -> Column:
+    """The language of each row's whole ``text``. Only the texts go to Python and only languages
+    come back; the other columns may be anything, and ids may repeat or be null."""
 
-    def run(batches):
-        for b in batches:
-            found = [model.predict(t)[0] for t in b.column("text").to_pylist()]
-            yield b.append_column("lang_pred", pa.array(found, pa.string()))
+    @F.arrow_udf("string")
+    def predict(texts: pa.Array) -> pa.Array:
+        return pa.array([model.predict(t.as_py())[0] for t in texts], pa.string())
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("lang_pred", StringType())]))
+    # A filter on the result would otherwise predict a second time.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:

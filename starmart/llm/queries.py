@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (
     decontamination,
+    importance,
     language_id,
     line_dedup,
     mixing,
     near_dedup,
     quality_rules,
     sharding,
+    token_counts,
     token_files,
     url_filter,
+    whitening,
 )
 from starmart.sources.storage import scratch_dir
 
@@ -122,3 +125,22 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page its host and path, the listed rule that fits and whether it is blocked."""
     return url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding its coordinates on the strongest components, scaled to unit variance."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return whitening.whiten(rows, "vec_id", "embedding")
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how much it resembles the benchmark's texts, and its place among the quarter
+    of longer documents drawn by that."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.resample(documents(spark, folder), items)
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its size in bytes and in tokens of the word-level BPE vocabulary."""
+    path = token_files.default_tokenizer("word_bpe_49k.json")
+    return token_counts.count_tokens(documents(spark, folder), path)
