@@ -28,9 +28,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     ids are filled, equal texts getting the same."""
     made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(MADE_IDS))
     docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), made))
-    found = language_id.with_languages(docs, queries.train_languages(docs))
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    model = queries.train_languages(docs)
+    return docs.withColumn("lang", language_id.language("text", model)).where(
+        F.col("lang") != language_id.UNKNOWN
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
