@@ -12,7 +12,9 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import ascii_letters
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,9 @@ from tokenizers import Tokenizer
 from starmart.sources.storage import checkpointed
 
 TOKEN_LIMIT = 2048
-#: Pre-tokens with at least this share of all occurrences are joined by broadcast: at most half a
+#: Pre-tokens with at least this share of all occurrences are joined by broadcast: at most a
 #: million can exist.
-FREQUENT_SHARE = 2e-6
+FREQUENT_SHARE = 1e-6
 #: Longer pre-tokens are cut where they occur, so that no long text is moved or broadcast.
 LONG_CHARS = 64
 BLOCK_CHARS = 8 << 20
@@ -42,16 +44,28 @@ class Splitter:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         special.sort(key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
+        # Most words are plain letters, perhaps with a stop behind them. If the tokenizer takes
+        # letters together, lower-cases them and parts them from stops, these need no call.
+        self.letters = self._cut(ascii_letters) == [ascii_letters.lower()]
+        self.letters &= not any(map(str.isalpha, special))
+        self.stops = {c for c in ".,;:!?" if self._cut("a" + c) == ["a", c]}
+
+    def _cut(self, text: str) -> list[str]:
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def split(self, word: str) -> list[str]:
         """The pre-tokens of a word; a special token is marked, as text could look the same."""
-        normal, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if self.letters and word.isascii():
+            if word.isalpha():
+                return [word.lower()]
+            if word[-1:] in self.stops and word[:-1].isalpha():
+                return [word[:-1].lower(), word[-1]]
         found, start = [], 0
         for special in self.special.finditer(word) if self.special else ():
-            found += [p for p, _ in cut.pre_tokenize_str(normal.normalize_str(word[start : special.start()]))]
-            found.append(MARK + special.group())
+            found += [*self._cut(word[start : special.start()]), MARK + special.group()]
             start = special.end()
-        return found + [p for p, _ in cut.pre_tokenize_str(normal.normalize_str(word[start:]))]
+        return found + self._cut(word[start:])
 
     def pieces(self, pre_token: str) -> int:
         return 1 if pre_token.startswith(MARK) else len(self.tokenizer.model.tokenize(pre_token))
@@ -111,14 +125,15 @@ def distinct_pre_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def pre_token_frequencies(docs: DataFrame, tokenizer_path: str, frequent: dict[str, int]) -> DataFrame:
-    """``docs`` (``doc_id``, ``n_bytes``, ``copy``, ``text``) as rows of ``pre_token`` and ``uses``.
+    """The pre-tokens of ``docs`` (``row``, ``doc_id``, ``n_bytes``, ``text``), each with its ``uses``.
 
     Pre-tokens in ``frequent``, which maps them to their pieces, and long ones are summed up at
-    once. Each document's sum is a row of its own, ``is_sum``, under a key that is no pre-token."""
+    once. Each document's sum is a row of its own, under a key that is no pre-token; only this row
+    carries ``doc_id`` and ``n_bytes``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
-        cutter, known, number = splitter(tokenizer_path), shared.value, 0
+        cutter, known = splitter(tokenizer_path), shared.value
         for b in batches:
             done = 0
             for block in _blocks(b.column("text").to_pylist()):
@@ -132,24 +147,31 @@ def pre_token_frequencies(docs: DataFrame, tokenizer_path: str, frequent: dict[s
                     others = [p for p in others if len(p) <= LONG_CHARS]
                     if others:
                         rare[word] = others
-                row, keys, uses, is_sum = [], [], [], []
-                for i, words in enumerate(block):
+                rows, keys, uses, first = b.column("row").slice(done, len(block)).to_pylist(), [], [], []
+                owner = []
+                for row, words in zip(rows, block, strict=True):
                     left = Counter(p for w in words if w in rare for p in rare[w])
-                    row += [done + i] * (len(left) + 1)
-                    keys += [f"{MARK}{number}", *left]
+                    first.append(len(keys))
+                    owner += [row] * (len(left) + 1)
+                    keys += [f"{MARK}{row}", *left]
                     uses += [sum(map(sums.__getitem__, words)), *left.values()]
-                    is_sum += [True] + [False] * len(left)
-                    number += 1
+                at = np.full(len(keys), -1)
+                at[first] = np.arange(done, done + len(block))
+                at = pa.array(at, mask=at < 0)
                 done += len(block)
-                rows = b.select(["doc_id", "n_bytes", "copy"]).take(pa.array(row, pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(keys), pa.array(uses, pa.int64()), pa.array(is_sum)],
-                    ["doc_id", "n_bytes", "copy", "pre_token", "uses", "is_sum"],
+                    [
+                        pa.array(owner, pa.int64()),
+                        b.column("doc_id").take(at),
+                        b.column("n_bytes").take(at),
+                        pa.array(keys),
+                        pa.array(uses, pa.int64()),
+                    ],
+                    ["row", "doc_id", "n_bytes", "pre_token", "uses"],
                 )
 
     return docs.mapInArrow(
-        run,
-        "doc_id bigint, n_bytes bigint, copy bigint, pre_token string, uses bigint, is_sum boolean",
+        run, "row bigint, doc_id bigint, n_bytes bigint, pre_token string, uses bigint"
     )
 
 
@@ -162,31 +184,24 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT)
     share only their id keep their own counts. An empty table gives an empty result.
     """
     docs = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("bigint"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        F.xxhash64("text").alias("copy"),
         "text",
     )
     known = checkpointed(distinct_pre_tokens(docs, tokenizer_path))
     all_uses = known.agg(F.sum("uses")).first()[0] or 0
     is_frequent = F.col("uses") >= all_uses * FREQUENT_SHARE
     frequent = {r["pre_token"]: r["pieces"] for r in known.where(is_frequent).toLocalIterator()}
-    rows = pre_token_frequencies(docs, tokenizer_path, frequent)
     rest = known.where(~is_frequent).select("pre_token", "pieces")
     counted = (
-        rows.join(rest, "pre_token", "left")
-        .groupBy("doc_id", "n_bytes", "copy")
+        pre_token_frequencies(docs, tokenizer_path, frequent)
+        .join(rest, "pre_token", "left")
+        .groupBy("row")
         .agg(
-            F.sum(F.col("uses") * F.coalesce("pieces", F.lit(1))).alias("tokens"),
-            F.count_if("is_sum").cast("int").alias("copies"),
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_bytes").alias("n_bytes"),
+            F.sum(F.col("uses") * F.coalesce("pieces", F.lit(1))).alias("n_tokens"),
         )
     )
-    # Equal rows were added up; each gets its share back.
-    n_tokens = F.expr("tokens div copies")
-    return counted.select(
-        "doc_id",
-        "n_bytes",
-        n_tokens.alias("n_tokens"),
-        (n_tokens > limit).alias("over_limit"),
-        F.explode(F.sequence(F.lit(1), "copies")).alias("one"),
-    ).drop("one")
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
