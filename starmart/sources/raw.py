@@ -21,6 +21,9 @@ from starmart.sources.schemas import RAW_SCHEMAS
 
 TABLE_ORDER = "src_order"
 
+# Tables whose text holds line breaks.
+MULTILINE_TABLES = ("order_reviews",)
+
 # Tables whose builds keep the last row per key.
 ORDERED_TABLES = ("customers", "sellers", "products", "category_translation")
 
@@ -71,7 +74,7 @@ class RawTables:
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` file or folder per table) or ``csv`` (one
     ``<name>.csv`` file or folder per table, with a header line); ``files`` overrides the file
     name (or glob) per table. ``multiline`` lets quoted CSV fields hold line breaks; it stops
-    Spark from splitting a file across tasks, so it is off unless asked for. CSV fields are
+    Spark from splitting a file across tasks, so it is off unless asked for, but for reviews. CSV fields are
     read as text, missing tokens become null for
     non-text columns, and columns are cast by name, never by position.
     """
@@ -135,7 +138,7 @@ class RawTables:
                 self.spark.read.option("header", True)
                 .option("escape", '"')
                 .option("inferSchema", False)
-                .option("multiLine", self.multiline)
+                .option("multiLine", self.multiline or name in MULTILINE_TABLES)
                 .csv(self.path(name))
             )
             if ordered:
