@@ -18,13 +18,16 @@ from starmart import streaming
 from starmart.plans import (
     approx,
     baskets,
+    breakdowns,
     categories,
     customers,
     delivery,
     facts,
     models,
+    patterns,
     payments,
     quality,
+    recommendations,
     reports,
     reviews,
     sellers,
@@ -209,6 +212,18 @@ def year_over_year_growth_by_month(spark: SparkSession, raw_dir: str) -> DataFra
     return trends.year_over_year_growth_by_month(_warehouse(spark, raw_dir))
 
 
+def revenue_by_purchase_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return breakdowns.revenue_by_purchase_state(RawWarehouse.of(spark, raw_dir))
+
+
+def revenue_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return breakdowns.revenue_cube(_warehouse(spark, raw_dir))
+
+
+def unusual_sales_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return patterns.unusual_sales_days(_warehouse(spark, raw_dir))
+
+
 # Baskets and categories.
 def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     return baskets.basket_size_distribution(_warehouse(spark, raw_dir))
@@ -239,6 +254,16 @@ def frequent_category_sets(spark: SparkSession, raw_dir: str,
     return categories.frequent_category_sets(_warehouse(spark, raw_dir), min_orders)
 
 
+def category_purchase_sequences(spark: SparkSession, raw_dir: str,
+                                min_persons: int = patterns.MIN_PERSONS) -> DataFrame:
+    return patterns.category_purchase_sequences(_warehouse(spark, raw_dir), min_persons)
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str,
+                            k: int = recommendations.RECOMMENDED) -> DataFrame:
+    return recommendations.product_recommendations(_warehouse(spark, raw_dir), k)
+
+
 # Sellers.
 def top_sellers_by_revenue(spark: SparkSession, raw_dir: str, year: str = reports.DEFAULT_YEAR,
                            k: int = reports.TOP_K) -> DataFrame:
@@ -332,6 +357,11 @@ def order_lead_time_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     return delivery.order_lead_time_breakdown(raw.orders, raw.unordered("customers"))
 
 
+def time_to_delivery_curve(spark: SparkSession, raw_dir: str, as_of=None) -> DataFrame:
+    raw = RawTables.open(spark, raw_dir)
+    return delivery.time_to_delivery_curve(raw.orders, raw.unordered("customers"), as_of)
+
+
 def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
                             min_orders: int = delivery.MIN_SELLER_ORDERS) -> DataFrame:
     raw = RawTables.open(spark, raw_dir)
@@ -468,3 +498,12 @@ def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
         f"{root}/log", f"{root}/checkpoint",
     )
     return streaming.latest_rows(spark, f"{root}/log", ["date_key"])
+
+
+def streaming_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = _stream_root(spark, raw_dir, "order_payment_match")
+    streaming.stream_order_payment_match(
+        spark, stream_path(raw_dir, "purchase_orders"), stream_path(raw_dir, "order_payments"),
+        f"{root}/table", f"{root}/checkpoint",
+    )
+    return spark.read.parquet(f"{root}/table")

@@ -7,10 +7,11 @@ delivery date, and late when that date is after the estimated delivery date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import fill_missing, month_text
+from starmart.plans.dimensions import _fill
 from starmart.plans.facts import DELIVERED
 
 MIN_SELLER_ORDERS = 20
@@ -127,6 +128,38 @@ def late_delivery_by_seller(
     )
 
 
+def time_to_delivery_curve(orders: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+    """Share of orders still undelivered after each number of days, per buyer state (the
+    Kaplan-Meier estimate).
+
+    An order that is still open at ``as_of`` (a timestamp, by default the latest purchase) counts
+    for as long as it has waited, so slow deliveries are not hidden by those that have not ended.
+    Cancelled orders and ones without a usable delivery date are left out. One row per state and
+    day with a delivery; the windows run over these, never over orders."""
+    bought, got = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    if as_of is None:
+        as_of = orders.agg(F.max(bought)).first()[0]
+    until = F.lit(as_of).cast("timestamp_ntz")
+    known = ~F.col("order_status").isin("canceled", "unavailable") & (
+        (F.col("order_status") != DELIVERED) | got.isNotNull()
+    )
+    used = orders.where(known & (got.isNull() | (got >= bought)) & (bought <= until))
+    used = used.select("order_id", "customer_id", bought, got).distinct()
+    arrived = got.isNotNull() & (got <= until)
+    seconds = F.timestamp_diff("SECOND", bought, F.when(arrived, got).otherwise(until))
+    per_record = used.groupBy("customer_id", F.floor(seconds / 86400).cast("int").alias("day")).agg(
+        F.count("*").alias("n"), F.count_if(arrived).alias("delivered")
+    )
+    per_day = per_record.join(record_states(customers), "customer_id").groupBy("state", "day").agg(
+        F.sum("n").alias("n"), F.sum("delivered").alias("delivered")
+    )
+    onward = Window.partitionBy("state").orderBy(F.desc("day"))
+    upto = Window.partitionBy("state").orderBy("day")
+    at_risk = per_day.withColumn("at_risk", F.sum("n").over(onward)).where("delivered > 0")
+    left = F.product(1 - F.col("delivered") / F.col("at_risk")).over(upto)
+    return at_risk.select("state", "day", "at_risk", "delivered", left.alias("undelivered_share"))
+
+
 # Reference SQL.
 _MISSING_SQL = (
     "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', "
@@ -226,3 +259,21 @@ SELECT state, month, COUNT(*) AS orders,
        COUNT(a) AS approval_orders, COUNT(b) AS carrier_orders, COUNT(d) AS delivery_orders
 FROM s GROUP BY state, month
 """
+
+TIME_TO_DELIVERY_CURVE_SQL = f"""
+WITH t AS (SELECT MAX(order_purchase_timestamp) AS until FROM purchase_orders),
+o AS (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp AS b, order_delivered_customer_date AS g
+      FROM purchase_orders
+      WHERE order_status NOT IN ('canceled', 'unavailable')
+        AND (order_status <> 'delivered' OR order_delivered_customer_date IS NOT NULL)
+        AND (order_delivered_customer_date IS NULL OR order_delivered_customer_date >= order_purchase_timestamp)),
+c AS (SELECT DISTINCT customer_id, {_fill('customer_state')} AS state FROM customers),
+d AS (SELECT c.state, coalesce(o.g <= until, false) AS arrived,
+             CAST(floor(epoch(CASE WHEN o.g <= until THEN o.g ELSE until END - o.b) / 86400) AS INTEGER) AS day
+      FROM o JOIN c USING (customer_id), t),
+n AS (SELECT state, day, COUNT(*) AS n, COUNT(*) FILTER (WHERE arrived) AS delivered FROM d GROUP BY ALL),
+r AS (SELECT *, CAST(SUM(n) OVER (PARTITION BY state ORDER BY day DESC) AS BIGINT) AS at_risk FROM n)
+SELECT state, day, at_risk, delivered,
+       product(1 - delivered / at_risk) OVER (PARTITION BY state ORDER BY day) AS undelivered_share
+FROM r WHERE delivered > 0
+"""

@@ -6,6 +6,7 @@ left off; outputs are written so that a replayed micro-batch neither loses nor d
 
 from starmart.streaming.facts import stream_daily_revenue, stream_fact_payments, stream_fact_sales
 from starmart.streaming.imports import import_report, imported_table, stream_csv_import
+from starmart.streaming.matching import stream_order_payment_match
 from starmart.streaming.orders import stream_hourly_orders, stream_order_dedup
 from starmart.streaming.sinks import latest_rows, run_to_end
 
@@ -17,6 +18,7 @@ __all__ = [
     "stream_fact_payments",
     "stream_fact_sales",
     "stream_hourly_orders",
+    "stream_order_payment_match",
     "stream_order_dedup",
     "latest_rows",
     "run_to_end",
