@@ -507,3 +507,11 @@ def streaming_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFram
         f"{root}/table", f"{root}/checkpoint",
     )
     return spark.read.parquet(f"{root}/table")
+
+
+def event_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Visits of each user: the session table, brought up to date with the event files of the
+    folder. (:func:`starmart.streaming.sessions` gives the same from a stored log.)"""
+    root = _stream_root(spark, raw_dir, "event_sessions")
+    streaming.stream_sessions(spark, stream_path(raw_dir, "events"), root)
+    return streaming.current_sessions(spark, f"{root}/sessions").drop("bucket")

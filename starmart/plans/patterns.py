@@ -20,7 +20,7 @@ MIN_PERSONS = 5
 
 def array_median(values: Column) -> Column:
     """Median of an array of numbers, the mean of the middle two for an even count."""
-    ordered, n = F.array_sort(values), F.size(values)
+    ordered, n = F.sort_array(values), F.size(values)
     low, high = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
     return F.when(n > 0, (F.get(ordered, low) + F.get(ordered, high)) / 2)
 

@@ -92,11 +92,12 @@ def claim_table(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def save_replacing(df: DataFrame, path: str) -> None:
+def save_replacing(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what an earlier run of this library
     wrote there (and only that; see :func:`claim_table`)."""
     claim_table(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:

@@ -8,9 +8,13 @@ from starmart.streaming.facts import stream_daily_revenue, stream_fact_payments,
 from starmart.streaming.imports import import_report, imported_table, stream_csv_import
 from starmart.streaming.matching import stream_order_payment_match
 from starmart.streaming.orders import stream_hourly_orders, stream_order_dedup
+from starmart.streaming.sessions import current_sessions, sessions, stream_sessions
 from starmart.streaming.sinks import latest_rows, run_to_end
 
 __all__ = [
+    "current_sessions",
+    "sessions",
+    "stream_sessions",
     "import_report",
     "imported_table",
     "stream_csv_import",

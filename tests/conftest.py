@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 RAW_TABLES = (
     "customers", "sellers", "products", "category_translation",
     "purchase_orders", "order_items", "order_payments", "order_reviews",
+    "events",
 )
 
 
