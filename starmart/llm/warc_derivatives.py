@@ -37,19 +37,24 @@ HIDDEN = re.compile(
 )
 BREAK = re.compile(
     r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|h[1-6]|tr|table|section|article|header|footer|nav|aside"
-    r"|main|form|blockquote|pre|figure|figcaption|title|body|html)\b[^>]*>", re.I
+    r"|main|form|blockquote|pre|figure|figcaption|title|body|html|caption|option|optgroup|legend|fieldset"
+    r"|summary|details|address|dialog|thead|tbody|tfoot|hgroup|search|menu)\b[^>]*>", re.I
 )
+#: What stands apart on the same line.
+CELL = re.compile(r"</?(?:td|th|button|select|textarea|label|iframe|video|audio|object)\b[^>]*>", re.I)
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+#: Bytes that no text holds, unless its characters take two bytes or more.
+BINARY = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
+SNIFFED_BYTES = 1024
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
 def split_headers(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """First line, header fields and the rest of a WARC record or HTTP message. Continued header
     lines are joined; lines that are no fields are skipped."""
-    for gap in (b"\r\n\r\n", b"\n\n"):
-        head, found, rest = data.partition(gap)
-        if found:
-            break
+    head, *rest = BLANK_LINE.split(data, 1)
+    rest = rest[0] if rest else b""
     first, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines() or [""]
     fields = [line.partition(":") for line in lines if ":" in line]
     return first, [(name.strip(), value.strip()) for name, _, value in fields], rest
@@ -61,21 +66,25 @@ def find(fields: list[tuple[str, str]], name: str) -> str | None:
 
 
 def inflated(body: bytes) -> bytes:
-    """The contents of all gzip members of ``body``, or of its zlib stream. What follows them and is
-    no member is left out; a body that does not begin with one stays as it is."""
-    parts, rest = [], body
-    while rest:
-        member = zlib.decompressobj(wbits=47)
-        try:
-            parts.append(member.decompress(rest))
-        except zlib.error:
-            break
-        rest = member.unused_data
-    return b"".join(parts) if parts else body
-
-
-def decoded(fields: list[tuple[str, str]], body: bytes) -> bytes:
-    """The payload without its transfer and content encodings; as it is where they are broken."""
+    """The contents of all gzip members of ``body``, or of its zlib or bare deflate stream. What
+    follows them and is no member is left out; a body that does not begin with one stays as it is."""
+    for wbits in (47, -15):
+        parts, rest = [], body
+        while rest:
+            member = zlib.decompressobj(wbits=wbits)
+            try:
+                parts.append(member.decompress(rest))
+            except zlib.error:
+                break
+            rest = member.unused_data if wbits > 0 else b""
+        if parts:
+            return b"".join(parts)
+    return body
+
+
+def decoded(fields: list[tuple[str, str]], body: bytes) -> bytes | None:
+    """The payload without its transfer and content encodings; as it is where they are broken, and
+    None if one of them is unknown."""
     if (find(fields, "Transfer-Encoding") or "").lower() == "chunked":
         parts, rest = [], body
         while m := re.match(rb"\s*([0-9a-fA-F]+)[^\n]*\n", rest):
@@ -85,14 +94,37 @@ def decoded(fields: list[tuple[str, str]], body: bytes) -> bytes:
             if not size:
                 break
         body = b"".join(parts) or body
-    if (find(fields, "Content-Encoding") or "").lower() in ("gzip", "deflate"):
-        body = inflated(body)
+    for encoding in reversed((find(fields, "Content-Encoding") or "").lower().split(",")):
+        if encoding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body)
+        elif encoding.strip() not in ("", "identity"):
+            return None
     return body
 
 
+def text_of(fields: list[tuple[str, str]], payload: bytes | None) -> str | None:
+    """The text of a payload; None if it is of another type, could not be decoded or is binary."""
+    declared = find(fields, "Content-Type") or ""
+    kind = declared.partition(";")[0].strip().lower() or "text/html"
+    if payload is None or kind not in ("text/html", "application/xhtml+xml", "text/plain"):
+        return None
+    named = CHARSET.search(declared.encode()) or CHARSET.search(payload[:2048])
+    charset = named[1].decode().lower() if named else "utf-8"
+    if payload[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        charset = "utf-16"
+    uncertain = not declared or find(fields, "Content-Encoding")
+    if uncertain and not charset.startswith(("utf-16", "utf-32")) and BINARY.search(payload[:SNIFFED_BYTES]):
+        return None
+    try:
+        text = payload.decode(charset, "replace")
+    except LookupError:
+        text = payload.decode("utf-8", "replace")
+    return text if kind == "text/plain" else plain_text(text)
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block, without blank lines."""
-    text = BREAK.sub("\n", HIDDEN.sub(" ", page).replace("\n", " "))
+    text = CELL.sub(" ", BREAK.sub("\n", HIDDEN.sub(" ", page).replace("\n", " ")))
     text = html.unescape(TAG.sub("", text))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
@@ -117,10 +149,8 @@ def derive(response: bytes) -> list[tuple]:
     length = find(source, "Content-Length") or ""
     block = rest[: int(length)] if length.isdecimal() else rest
     status, headers, body = split_headers(block)
-    payload = decoded(headers, body)
     source_id = find(source, "WARC-Record-ID") or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, digest(response))}>"
     uri, date = find(source, "WARC-Target-URI"), find(source, "WARC-Date")
-    kind = (find(headers, "Content-Type") or "text/html").partition(";")[0].strip().lower()
 
     def row(record_type: str, content_type: str, content: bytes) -> tuple:
         # The id follows from the source's, so a task that runs again makes the same records.
@@ -133,13 +163,8 @@ def derive(response: bytes) -> list[tuple]:
         return new_id, record_type, source_id, uri, date, content_type, digest(content), made
 
     rows = []
-    if kind in ("text/html", "application/xhtml+xml", "text/plain"):
-        named = CHARSET.search((find(headers, "Content-Type") or "").encode()) or CHARSET.search(payload[:2048])
-        try:
-            text = payload.decode(named[1].decode() if named else "utf-8", "replace")
-        except LookupError:
-            text = payload.decode("utf-8", "replace")
-        text = text if kind == "text/plain" else plain_text(text)
+    text = text_of(headers, decoded(headers, body))
+    if text is not None:
         rows.append(row("conversion", "text/plain", text.encode("utf-8", "replace")))
     notes = [
         ("http-status", status),
