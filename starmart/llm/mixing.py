@@ -18,6 +18,7 @@ from starmart.sources.storage import checkpointed
 
 MISSING = "unknown"
 ROWS_PER_BUCKET = 4096
+MOST_BROADCAST_LEAVES = 100_000
 
 
 def _weight(levels: Sequence[str], weights: Mapping[tuple[str, ...], float]) -> Column:
@@ -118,6 +119,8 @@ def mix(
             F.ceil(F.col("rows") / ROWS_PER_BUCKET).alias("buckets"),
         )
     )
+    if plan.count() <= MOST_BROADCAST_LEAVES:
+        plan = F.broadcast(plan)
     draw = F.xxhash64(F.lit(seed), "epochs", "doc_id")
     drawn = (
         rows.join(plan, levels)
@@ -127,6 +130,8 @@ def mix(
     place = Window.partitionBy(*levels).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = drawn.where("cut > 0").groupBy(*levels, "bucket").agg(F.sum("n_tokens").alias("in_bucket"))
     sums = sums.withColumn("before", F.coalesce(F.sum("in_bucket").over(place), F.lit(0)))
+    # The window leaves the sums dealt by leaf; left so, all rows of a leaf would meet in one task.
+    sums = sums.repartition(*levels, "bucket")
     last = drawn.join(sums, [*levels, "bucket"]).where("before < cut")
     whole = last.where("before + in_bucket <= cut")
     within = (
