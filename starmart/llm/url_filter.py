@@ -37,6 +37,13 @@ class ListedRule:
         return ((host == self.host) | host.endswith("." + self.host)) & path.startswith(self.path)
 
 
+#: Words in a host name that speak for themselves: URLs with one count as blocked when rules are
+#: mined, unless a listed rule says otherwise.
+PLAIN_WORDS = (
+    "ads", "adult", "bet", "bets", "betting", "casino", "gambling", "pills", "poker", "porn", "spam",
+    "tracker", "viagra", "warez", "xxx",
+)
+
 LISTED = (
     ListedRule(BLOCK, "net"),
     ListedRule(ALLOW, "example.net", "/en/"),
@@ -71,9 +78,9 @@ def with_listed_rule(pages: DataFrame, rules: Sequence[ListedRule]) -> DataFrame
 
 
 def url_tokens() -> Column:
-    """The distinct labels of ``host`` and parts of ``path``, each marked with where it stood.
+    """The distinct words of ``host`` and parts of ``path``, each marked with where it stood.
     Parts that hold a digit name single pages and are left out."""
-    labels = F.transform(F.split("host", r"\."), lambda x: F.concat(F.lit("host "), x))
+    labels = F.transform(F.split("host", "[.-]"), lambda x: F.concat(F.lit("host "), x))
     parts = F.filter(F.split("path", "/"), lambda x: (x != "") & ~x.rlike("[0-9]"))
     parts = F.transform(parts, lambda x: F.concat(F.lit("path "), x))
     return F.array_distinct(F.concat(labels, parts))
@@ -123,15 +130,22 @@ def matches(rules: list[tuple[frozenset[str], str]], tokens: Column) -> Column:
     return match(tokens)
 
 
-def judge_urls(pages: DataFrame, listed: Sequence[ListedRule] = LISTED) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    listed: Sequence[ListedRule] = LISTED,
+    plain_words: Sequence[str] = PLAIN_WORDS,
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every page.
 
-    The longest listed rule that fits decides. Its verdicts label the URLs for mining, where a URL
-    without one counts as not blocked; the mined rules decide these: block if one matches, else
-    allow. Equal or null urls get equal verdicts; an empty table gives an empty result."""
+    The longest listed rule that fits decides. Its verdicts label the URLs for mining; where none
+    fits, a URL counts as blocked if its host holds one of ``plain_words``. The mined rules decide the
+    URLs without a listed rule, whatever their label: block if one matches, which may be a word that
+    keeps company with blocked URLs, else allow. Equal or null urls get equal verdicts; an empty
+    table gives an empty result."""
     pages = pages.select("page_id", "url")
     parts = with_listed_rule(with_url_parts(pages), listed).withColumn("tokens", url_tokens())
-    labelled = parts.select("tokens", F.col("listed").eqNullSafe(BLOCK).alias("blocked"))
+    plain = F.arrays_overlap("tokens", F.array(*(F.lit(f"host {w}") for w in plain_words)).cast("array<string>"))
+    labelled = parts.select("tokens", F.coalesce(F.col("listed") == BLOCK, plain).alias("blocked"))
     mined = F.when(matches(mine_rules(labelled), F.col("tokens")), BLOCK).otherwise(ALLOW)
     return parts.withColumn("mined", mined).select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "mined").alias("verdict")
