@@ -30,7 +30,7 @@ from starmart.sources.storage import checkpointed
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 DOCUMENTS_AT_ONCE = 256
-MOST_KNOWN_WORDS = 1_500_000
+MOST_KNOWN_WORDS = 250_000
 STOPS = ".,;:!?"
 SPACE_RUN = re.compile(r" \s")
 WORD_START = re.compile(r"(?= \S)")
