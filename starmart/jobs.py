@@ -21,6 +21,7 @@ from starmart.plans import (
     breakdowns,
     categories,
     customers,
+    deliveries,
     delivery,
     facts,
     models,
@@ -51,8 +52,10 @@ log = logging.getLogger(__name__)
 
 
 def _warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """The warehouse stored in ``raw_dir`` by a refresh, if there is one, else the warehouse as
-    a plan over the raw exports there."""
+    """The warehouse stored in ``raw_dir`` by deliveries or by a refresh, if there is one, else
+    the warehouse as a plan over the raw exports there."""
+    if deliveries.last_applied(spark, raw_dir):
+        return deliveries.DeliveredWarehouse.current(spark, raw_dir)
     if path_exists(spark, f"{raw_dir.rstrip('/')}/fact_sales"):
         return StoredWarehouse(spark=spark, root=raw_dir)
     return RawWarehouse.of(spark, raw_dir)
@@ -109,6 +112,15 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def apply_delivery(spark: SparkSession, raw_dir: str, root: str, number: int) -> DataFrame:
+    """Bring the warehouse under ``root`` up to date with delivery ``number``, the raw exports in
+    ``raw_dir``; the rows that each table held after each delivery so far."""
+    raw = RawTables.open(spark, raw_dir)
+    tables = {name: raw.table(name) for name in deliveries.DELIVERED}
+    deliveries.apply_delivery(spark, root, number, tables, "starmart")
+    return deliveries.row_counts(spark, root)
+
+
 # Example ad hoc query: the KPIs of every year up to a cap, newest first.
 DEFAULT_SQL = """
 SELECT d.year,

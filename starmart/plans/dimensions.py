@@ -121,9 +121,12 @@ def build_dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     per product is picked before the join, so the join sees one row per product; the lookup
     is one row per category, which adaptive execution broadcasts once it has measured it.
     """
-    last = current_products(products)
-    names = current_translations(translation)
-    joined = last.join(names, "product_category_name", "left")
+    return translated_products(current_products(products), current_translations(translation))
+
+
+def translated_products(products: DataFrame, translations: DataFrame) -> DataFrame:
+    """The dim_product rows of :func:`current_products` and :func:`current_translations`."""
+    joined = products.join(translations, "product_category_name", "left")
     return joined.select(
         "product_id",
         english_category(F.col("english")).alias("category_name"),

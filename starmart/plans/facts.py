@@ -64,7 +64,11 @@ def build_fact_sales(
     is shuffled once, on ``order_id``. Unknown products and sellers stay; lines without a
     delivered order or a customer record drop out. ``start``/``end`` restrict purchase dates.
     """
-    resolved = delivered_orders(orders, customers, start, end)
+    return sales_rows(items, delivered_orders(orders, customers, start, end))
+
+
+def sales_rows(items: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The fact_sales rows of some order lines and some resolved orders (:func:`delivered_orders`)."""
     return items.join(resolved, "order_id").select(
         "order_id",
         F.col("order_item_id").alias("line_item_id"),
@@ -89,7 +93,11 @@ def build_fact_payments(
     All payments of an order carry the order's purchase date, whatever the installments;
     zero installments and zero amounts stay.
     """
-    resolved = delivered_orders(orders, customers, start, end)
+    return payment_rows(payments, delivered_orders(orders, customers, start, end))
+
+
+def payment_rows(payments: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The fact_payments rows of some payments and some resolved orders."""
     return payments.join(resolved, "order_id").select(
         "order_id",
         F.col("person").alias("customer_id"),

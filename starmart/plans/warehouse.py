@@ -223,15 +223,18 @@ class StoredWarehouse(Warehouse):
         return self._fact("fact_payments", start, end)
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+def register_table(
+    spark: SparkSession, namespace: str, name: str, path: str, where: str = "true"
+) -> None:
     """Make a stored table usable by name, as a view of its declared columns: the folder column
-    of the facts stays hidden, and years that are added later are found without a repair."""
+    of the facts stays hidden, and years that are added later are found without a repair.
+    ``where`` names the stored rows that belong to the table."""
     full = f"`{namespace}`.`{name}`"
     if spark.catalog.tableExists(f"{namespace}.{name}"):
         kind = "VIEW" if spark.catalog.getTable(f"{namespace}.{name}").tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} {full}")
     columns = ", ".join(WAREHOUSE_SCHEMAS[name].fieldNames())
-    spark.sql(f"CREATE VIEW {full} AS SELECT {columns} FROM parquet.`{path}`")
+    spark.sql(f"CREATE VIEW {full} AS SELECT {columns} FROM parquet.`{path}` WHERE {where}")
 
 
 def refresh_warehouse(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import line_revenue
-from starmart.plans.facts import delivered_orders
+from starmart.plans.facts import delivered_orders, payment_rows, sales_rows
 from starmart.sources.storage import checkpointed
 from starmart.streaming.sinks import read_raw_stream, run_to_end, update_log_writer
 
@@ -40,16 +40,7 @@ def stream_fact_sales(
     rows equal build_fact_sales over the lines processed, however the files are batched.
     """
     items = read_raw_stream(spark, items_source, "order_items", max_files_per_trigger)
-    facts = items.join(_resolved(orders, customers), "order_id").select(
-        "order_id",
-        F.col("order_item_id").alias("line_item_id"),
-        F.col("person").alias("customer_id"),
-        "product_id",
-        "seller_id",
-        "date_key",
-        "price",
-        "freight_value",
-    )
+    facts = sales_rows(items, _resolved(orders, customers))
     writer = (
         facts.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -69,15 +60,7 @@ def stream_fact_payments(
     """Append the fact_payments rows of arriving payments to the table at ``table_path``;
     exactly once per payment row, as for :func:`stream_fact_sales`."""
     payments = read_raw_stream(spark, payments_source, "order_payments", max_files_per_trigger)
-    facts = payments.join(_resolved(orders, customers), "order_id").select(
-        "order_id",
-        F.col("person").alias("customer_id"),
-        "payment_sequential",
-        "payment_type",
-        "payment_installments",
-        "payment_value",
-        "date_key",
-    )
+    facts = payment_rows(payments, _resolved(orders, customers))
     writer = (
         facts.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
