@@ -28,6 +28,9 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 KEYS = "key bigint, line_id bigint, parity bigint, n_chars int"
 #: Up to this many line ids (8 bytes each) are sent to every task; more are joined by a shuffle.
 MOST_SENT_IDS = 500_000
+#: Lines that make up this share of all are looked up in every task instead of being gathered in one;
+#: there can be no more of them than its inverse.
+COMMON_SHARE = 1e-4
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -184,19 +187,20 @@ def repeated_lines(
     empty texts have no lines."""
     lines = lines_with_words(docs).withColumn("line_id", F.xxhash64("line"))
     classes = connected_components(similar_lines(lines, max_edits, chars_per_edit))
-    where = lines.select("doc_id", "line_no", "line_id")
-    where = where.join(classes, where["line_id"] == classes["node"], "left").select(
-        "doc_id", "line_no", F.coalesce("component", "line_id").alias("class_id")
+    where = checkpointed(lines.select("doc_id", "line_no", "line_id"))
+    place = F.struct("doc_id", "line_no")
+    distinct = where.groupBy("line_id").agg(F.min(place).alias("own"), F.count(F.lit(1)).alias("n"))
+    distinct = distinct.join(classes, distinct["line_id"] == classes["node"], "left").select(
+        "line_id", "own", "n", F.coalesce("component", "line_id").alias("class_id")
     )
-    where = checkpointed(where)
-    first = where.groupBy("class_id").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n")
-    )
-    again = (
-        where.join(first.where("n > 1"), "class_id")
-        .where(F.struct("doc_id", "line_no") != F.col("first"))
-        .select("doc_id", "line_no", F.lit(True).alias("again"))
+    first = distinct.groupBy("class_id").agg(F.min("own").alias("first"), F.sum("n").alias("size"))
+    found = checkpointed(
+        distinct.join(first.where("size > 1"), "class_id").select("line_id", "first", "n")
     )
+    common = F.col("n") >= where.count() * COMMON_SHARE
+    marked = where.join(F.broadcast(found.where(common).drop("n")), "line_id", "left")
+    rare = marked.where("first is null").drop("first").join(found.where(~common).drop("n"), "line_id")
+    again = marked.where("first is not null").unionByName(rare).where(place != F.col("first"))
     counts = where.select("doc_id", F.lit(None).cast("int").alias("line_no"), F.lit(1).alias("n"))
     repeats = again.select("doc_id", "line_no", F.lit(0).alias("n"))
     none = docs.select("doc_id", F.lit(None).cast("int").alias("line_no"), F.lit(0).alias("n"))
@@ -208,8 +212,9 @@ def repeated_lines(
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``."""
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i))
-    joined = docs.join(repeated.select("doc_id", "repeated"), "doc_id", "left")
-    text = F.when(F.size("repeated") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    """``docs`` with the repeated lines taken out of ``text``. Documents without a row in ``repeated``,
+    and null texts, stay as they are."""
+    found = repeated.select("doc_id", F.col("repeated").alias("_repeated_lines"))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_repeated_lines", i))
+    text = F.when(F.size("_repeated_lines") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    return docs.join(found, "doc_id", "left").withColumn("text", text).select(*docs.columns)

@@ -264,6 +264,28 @@ def test_repeated_lines_are_taken_out_once(spark):
     assert text_of(line_dedup.without_lines(docs, found)) == {1: rows[0][1], 2: "", 3: None, 4: ""}
 
 
+@pytest.mark.parametrize("common", [1e-4, 0.05, 2.0])
+def test_common_and_rare_lines_repeat_alike(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON_SHARE", common)
+    rng = random.Random(9)
+    lines = ["All rights reserved.", *(f"made-up line {'x' * i}" for i in range(12))]
+    rows = [(d, "\n".join(rng.choices(lines, [20] + [1] * 12, k=rng.randrange(8))), [d]) for d in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, repeated array<bigint>").repartition(5)
+    seen, want = set(), {}
+    for doc_id, text, _ in rows:
+        want[doc_id] = []
+        for i, line in enumerate(text.split("\n")):
+            if line in seen:
+                want[doc_id].append(i)
+            elif line:
+                seen.add(line)
+    found = line_dedup.repeated_lines(docs, max_edits=1, chars_per_edit=100)
+    assert {r.doc_id: r.repeated for r in found.collect()} == want
+    left = line_dedup.without_lines(docs, found)
+    assert left.columns == docs.columns
+    assert sorted(x for x in "\n".join(text_of(left).values()).split("\n") if x) == sorted(seen)
+
+
 def test_short_lines_repeat_with_fewer_edits(spark):
     notice, name = "Released under the MIT License.", "Chapter 1"
     rows = [
