@@ -475,7 +475,9 @@ def streaming_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
         spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
     )
-    return spark.read.schema(WAREHOUSE_SCHEMAS["fact_sales"]).parquet(f"{root}/table")
+    spark.sql("CREATE DATABASE IF NOT EXISTS starmart")
+    register_table(spark, "starmart", "fact_sales", f"{root}/table")
+    return spark.table("starmart.fact_sales")
 
 
 def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -484,7 +486,9 @@ def streaming_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
         spark, stream_path(raw_dir, "order_payments"), raw.orders, raw.unordered("customers"),
         f"{root}/table", f"{root}/checkpoint",
     )
-    return spark.read.schema(WAREHOUSE_SCHEMAS["fact_payments"]).parquet(f"{root}/table")
+    spark.sql("CREATE DATABASE IF NOT EXISTS starmart")
+    register_table(spark, "starmart", "fact_payments", f"{root}/table")
+    return spark.table("starmart.fact_payments")
 
 
 def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -498,18 +502,18 @@ def streaming_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def streaming_hourly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = _stream_root(spark, raw_dir, "hourly_orders")
     streaming.stream_hourly_orders(
-        spark, stream_path(raw_dir, "purchase_orders"), f"{root}/log", f"{root}/checkpoint"
+        spark, stream_path(raw_dir, "purchase_orders"), f"{root}/current", f"{root}/progress"
     )
-    return streaming.latest_rows(spark, f"{root}/log", ["window_start"])
+    return streaming.current_rows(spark, f"{root}/current").select("window_start", "window_end", "orders")
 
 
 def streaming_daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw, root = RawTables.open(spark, raw_dir), _stream_root(spark, raw_dir, "daily_revenue")
     streaming.stream_daily_revenue(
         spark, stream_path(raw_dir, "order_items"), raw.orders, raw.unordered("customers"),
-        f"{root}/log", f"{root}/checkpoint",
+        f"{root}/current", f"{root}/progress",
     )
-    return streaming.latest_rows(spark, f"{root}/log", ["date_key"])
+    return streaming.current_rows(spark, f"{root}/current")
 
 
 def streaming_order_payment_match(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.dimensions import build_dim_customer, build_dim_product, build_dim_seller
+from starmart.plans.warehouse import register_table
 from starmart.sources.raw import TABLE_ORDER
 from starmart.sources.schemas import SORT_KEYS, WAREHOUSE_SCHEMAS
 from starmart.sources.storage import list_names, path_exists, save_replacing, write_table
@@ -103,7 +104,8 @@ def _cuts(pending: DataFrame, slices: int) -> list[dict[str, int]]:
 
 
 def merge_new_rows(
-    spark: SparkSession, store: str, table: str, rows: DataFrame, build: Build, slices: int = 1
+    spark: SparkSession, store: str, table: str, rows: DataFrame, build: Build, slices: int = 1,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Merge the rows that came after those merged before, and return the current dimension.
 
@@ -111,7 +113,8 @@ def merge_new_rows(
     file is noted before a version is written, so a stopped run resumes behind the last committed
     version, and rows in new files, whatever their names, or at the end of a file are found by the
     next run. Rows found by a later run replace those of earlier runs; within a run the table order
-    decides. A store without these notes gets the whole table merged again.
+    decides. A store without these notes gets the whole table merged again. With ``namespace`` the
+    dimension is the table of its name there, current after every slice.
     """
     root = store.rstrip("/")
     done = applied_slices(spark, store)
@@ -138,6 +141,9 @@ def merge_new_rows(
         notes = spark.createDataFrame(list(merged.items()), "file string, row bigint")
         save_replacing(notes.coalesce(1), f"{root}/merged/{done}")
         merge_slice(spark, store, table, done, part, build)
+        if namespace:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+            register_table(spark, namespace, table, version_path(store, done))
         last = end
     return read_version(spark, store, table, done)
 

@@ -9,7 +9,7 @@ from starmart.streaming.imports import import_report, imported_table, stream_csv
 from starmart.streaming.matching import stream_order_payment_match
 from starmart.streaming.orders import stream_hourly_orders, stream_order_dedup
 from starmart.streaming.sessions import current_sessions, sessions, stream_sessions
-from starmart.streaming.sinks import latest_rows, run_to_end
+from starmart.streaming.sinks import current_rows, run_to_end
 
 __all__ = [
     "current_sessions",
@@ -24,6 +24,6 @@ __all__ = [
     "stream_hourly_orders",
     "stream_order_payment_match",
     "stream_order_dedup",
-    "latest_rows",
+    "current_rows",
     "run_to_end",
 ]

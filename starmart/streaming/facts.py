@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions import line_revenue
 from starmart.plans.facts import delivered_orders, payment_rows, sales_rows
 from starmart.sources.storage import checkpointed
-from starmart.streaming.sinks import read_raw_stream, run_to_end, update_log_writer
+from starmart.streaming.sinks import current_table_writer, read_raw_stream, run_to_end
 
 
 def _resolved(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -73,16 +73,15 @@ def stream_daily_revenue(
     items_source: str,
     orders: DataFrame,
     customers: DataFrame,
-    log_path: str,
+    table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep revenue and line count per purchase day current as order lines arrive.
 
     A running aggregate per date_key (state: one exact decimal sum and one count per day,
-    bounded by the calendar) emits the days each micro-batch changed into an update log at
-    ``log_path``; :func:`starmart.streaming.latest_rows` over ``date_key`` reads the current
-    totals.
+    bounded by the calendar) brings the days each micro-batch changed into the table at
+    ``table_path``, which :func:`starmart.streaming.current_rows` reads.
     """
     items = read_raw_stream(spark, items_source, "order_items", max_files_per_trigger)
     daily = (
@@ -94,7 +93,7 @@ def stream_daily_revenue(
     writer = (
         daily.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_log_writer(log_path))
+        .foreachBatch(current_table_writer(table_path, ["date_key"]))
     )
     return run_to_end(writer)
 

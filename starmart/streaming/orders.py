@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.streaming.sinks import read_raw_stream, run_to_end, update_log_writer
+from starmart.streaming.sinks import current_table_writer, read_raw_stream, run_to_end, update_log_writer
 
 HOUR = "1 hour"
 
@@ -69,7 +69,7 @@ def stream_order_dedup(
 def stream_hourly_orders(
     spark: SparkSession,
     orders_source: str,
-    log_path: str,
+    table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     max_lateness: str | None = None,
@@ -77,11 +77,10 @@ def stream_hourly_orders(
     """Distinct orders per clock hour of purchase, counting rows however late they arrive.
 
     Orders are first passed once per order_id (as in :func:`stream_order_dedup`), then
-    counted per one-hour window of purchase time. Each micro-batch writes the windows it
-    changed to the update log at ``log_path``; the current counts are the latest row per
-    window (:func:`starmart.streaming.latest_rows` over ``window_start``). With
-    ``max_lateness`` the state is bounded by a watermark instead, and each window is written
-    once, when the watermark has passed its end.
+    counted per one-hour window of purchase time. Each micro-batch brings the windows it
+    changed into the table at ``table_path``, which :func:`starmart.streaming.current_rows`
+    reads. With ``max_lateness`` the state is bounded by a watermark instead, and each window
+    is appended to the table once, when the watermark has passed its end.
     """
     orders = read_raw_stream(spark, orders_source, "purchase_orders", max_files_per_trigger)
     if max_lateness is None:
@@ -104,10 +103,12 @@ def stream_hourly_orders(
                 "orders",
             )
         )
+    if max_lateness is None:
+        mode, write = "update", current_table_writer(table_path, ["window_start"])
+    else:
+        mode, write = "append", update_log_writer(table_path)
     writer = (
-        counts.writeStream.outputMode("update" if max_lateness is None else "append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(update_log_writer(log_path))
+        counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     )
     return run_to_end(writer)
 

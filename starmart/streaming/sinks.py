@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmart.operators.dedup import keep_last
+from starmart.plans.incremental import applied_slices, version_path
 from starmart.sources.schemas import RAW_SCHEMAS
 from starmart.sources.storage import save_replacing
 
@@ -47,11 +49,24 @@ def update_log_writer(path: str):
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an update log: per key, the row of the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    picked = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def current_table_writer(path: str, keys: Sequence[str]):
+    """A foreachBatch function that keeps a table of the latest row per key under ``path``.
+
+    Each micro-batch brings the rows that changed and writes the next version of the table, committed
+    as a whole; :func:`current_rows` reads the last one. A batch replayed after a stop starts from the
+    same version as before. Meant for tables of totals, which stay small however long the stream runs."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(1))
+        before = min(applied_slices(batch.sparkSession, path), batch_id)
+        if before:
+            old = batch.sparkSession.read.parquet(version_path(path, before))
+            rows = old.withColumn(BATCH_COLUMN, F.lit(0)).unionByName(rows)
+        save_replacing(keep_last(rows, keys, BATCH_COLUMN).coalesce(1), version_path(path, batch_id + 1))
+
+    return write
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`current_table_writer` keeps, as its last whole batch left it."""
+    return spark.read.parquet(version_path(path, applied_slices(spark, path)))

@@ -43,3 +43,11 @@ def test_resume_and_reapply(spark, tmp_path):
     incremental.merge_slice(spark, store, "dim_product", 5, slices[3], build)
     again = incremental.read_version(spark, store, "dim_product", 5)
     assert_same_rows(rows_of(again), want)
+
+
+def test_merged_rows_show_in_the_named_table(spark, tmp_path):
+    raw = RawTables(spark, raw_dir("sf0.001"))
+    incremental.merge_new_rows(spark, str(tmp_path / "c"), "dim_customer", raw.customers,
+                               incremental.customer_builder(), 2, "merged_test")
+    got = spark.sql("SELECT * FROM merged_test.dim_customer")
+    assert_same_rows(rows_of(got), rows_of(build_dim_customer(raw.customers)))

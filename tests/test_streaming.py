@@ -53,7 +53,7 @@ def test_order_streams_count_each_order_once(spark, tmp_path):
     streaming.stream_hourly_orders(spark, src, str(tmp_path / "log"), str(tmp_path / "c2"), 1)
     dedup = spark.read.parquet(str(tmp_path / "dedup"))
     assert dedup.count() == orders.select("order_id").distinct().count()
-    hourly = streaming.latest_rows(spark, str(tmp_path / "log"), ["window_start"])
+    hourly = streaming.current_rows(spark, str(tmp_path / "log"))
     want = orders.groupBy(F.date_trunc("hour", "order_purchase_timestamp").alias("w")).agg(
         F.count_distinct("order_id").alias("n")
     )
@@ -73,7 +73,7 @@ def test_daily_revenue_stream_across_batches_and_restart(spark, tmp_path):
         streaming.stream_daily_revenue(
             spark, f"{landing}/*", raw.orders, raw.customers, log, ckpt, max_files_per_trigger=1
         )
-    got = rows_of(streaming.latest_rows(spark, log, ["date_key"]))
+    got = rows_of(streaming.current_rows(spark, log))
     facts = build_fact_sales(raw.items, raw.orders, raw.customers)
     want = rows_of(
         facts.groupBy("date_key").agg(
