@@ -106,6 +106,14 @@ def build_fact_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _store(spark, raw_dir, "fact_reviews", table)
 
 
+def build_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables.open(spark, raw_dir)
+    table = facts.build_fact_orders(
+        raw.orders, raw.unordered("customers"), raw.items, raw.payments, raw.reviews
+    )
+    return _store(spark, raw_dir, "fact_orders", table)
+
+
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild and store all six tables; one row per table with the rows stored."""
     counts = _refresh(RawTables.open(spark, raw_dir), _warehouse_root(spark, raw_dir))
@@ -374,6 +382,10 @@ def time_to_delivery_curve(spark: SparkSession, raw_dir: str, as_of=None) -> Dat
     return delivery.time_to_delivery_curve(raw.orders, raw.unordered("customers"), as_of)
 
 
+def open_orders_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return delivery.open_orders_by_day(RawTables.open(spark, raw_dir).orders)
+
+
 def late_delivery_by_seller(spark: SparkSession, raw_dir: str,
                             min_orders: int = delivery.MIN_SELLER_ORDERS) -> DataFrame:
     raw = RawTables.open(spark, raw_dir)

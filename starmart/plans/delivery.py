@@ -7,11 +7,13 @@ delivery date, and late when that date is after the estimated delivery date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import fill_missing, month_text
-from starmart.plans.dimensions import _fill
+from starmart.functions import fill_missing, month_text, purchase_date
+from starmart.plans.dimensions import CALENDAR_END, CALENDAR_START, _fill
 from starmart.plans.facts import DELIVERED
 
 MIN_SELLER_ORDERS = 20
@@ -277,3 +279,71 @@ SELECT state, day, at_risk, delivered,
        product(1 - delivered / at_risk) OVER (PARTITION BY state ORDER BY day) AS undelivered_share
 FROM r WHERE delivered > 0
 """
+
+
+def open_orders_by_day(
+    orders: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Orders placed, delivered, still open and overdue at the end of each day, from the first to
+    the last day on which one was placed between ``start`` and ``end``.
+
+    Canceled and unavailable orders are left out, and so are those with impossible deliveries: none
+    for a delivered order, or one before the purchase. An order is overdue from the day it was
+    promised for until it is delivered. Each order adds to the days on which it changes a count;
+    only these daily changes, no more than calendar days, are summed up in order.
+    """
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    status, day = F.col("order_status"), purchase_date()
+    rows = (
+        orders.where(day.between(F.lit(start), F.lit(end)) & ~status.isin("canceled", "unavailable"))
+        .where(F.when(delivered.isNull(), status != DELIVERED).otherwise(delivered >= bought))
+        .dropDuplicates(["order_id"])
+        .select(
+            day.alias("placed"),
+            delivered.cast("date").alias("done"),
+            F.greatest(day, F.col("order_estimated_delivery_date").cast("date")).alias("due"),
+        )
+    )
+    was_due = (F.col("done").isNull() | (F.col("due") < F.col("done"))).cast("int")
+
+    def change(when: str, placed, delivered, overdue) -> F.Column:
+        counts = zip((placed, delivered, overdue), ("placed", "delivered", "overdue"), strict=True)
+        return F.struct(F.col(when).alias("date_key"), *(c.alias(name) for c, name in counts))
+
+    no, one = F.lit(0), F.lit(1)
+    changes = rows.select(
+        F.inline(F.array(
+            change("placed", one, no, no), change("done", no, one, -was_due), change("due", no, no, was_due)
+        ))
+    ).groupBy("date_key").agg(*(F.sum(c).alias(c) for c in ("placed", "delivered", "overdue")))
+    placed = F.when(F.col("placed") > 0, F.col("date_key"))
+    days = changes.agg(F.min(placed).alias("first"), F.max(placed).alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("date_key")
+    )
+    so_far = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)
+    return days.join(changes, "date_key", "left").na.fill(0).select(
+        "date_key",
+        "placed",
+        "delivered",
+        F.sum(F.col("placed") - F.col("delivered")).over(so_far).alias("open"),
+        F.sum("overdue").over(so_far).alias("overdue"),
+    )
+
+
+# Reference SQL (DuckDB, raw tables as views): every day looks at every order.
+OPEN_ORDERS_BY_DAY_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, order_purchase_timestamp AS bought, order_delivered_customer_date AS done,
+         order_estimated_delivery_date AS due
+  FROM purchase_orders
+  WHERE order_purchase_timestamp >= DATE '2016-01-01' AND order_purchase_timestamp < DATE '2022-01-01'
+    AND order_status NOT IN ('canceled', 'unavailable')
+    AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)
+    AND COALESCE(order_delivered_customer_date >= order_purchase_timestamp, true)),
+days AS (
+  SELECT CAST(unnest(generate_series(MIN(bought)::DATE, MAX(bought)::DATE, INTERVAL 1 DAY)) AS DATE) AS d FROM o)
+SELECT d AS date_key, COUNT(*) FILTER (bought::DATE = d) AS placed, COUNT(*) FILTER (done::DATE = d) AS delivered,
+       COUNT(*) FILTER (done IS NULL OR done >= d + INTERVAL 1 DAY) AS open,
+       COUNT(*) FILTER ((done IS NULL OR done >= d + INTERVAL 1 DAY) AND due < d + INTERVAL 1 DAY) AS overdue
+FROM days JOIN o ON bought < d + INTERVAL 1 DAY GROUP BY d
+"""

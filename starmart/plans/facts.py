@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import purchase_date
+from starmart.functions import line_revenue, money_total, purchase_date
 
 DELIVERED = "delivered"
 
@@ -124,7 +124,71 @@ def build_fact_reviews(reviews: DataFrame, orders: DataFrame, customers: DataFra
     )
 
 
+def build_fact_orders(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """One row per order of any status: its lines and their revenue, what was paid, the days until
+    delivery and whether that was late (null without a delivery), and its mean review score.
+
+    Repeated rows count once in every table; orders whose customer record is absent drop out. Each
+    table is shuffled once, by order, for its repeats, its totals and the join.
+    """
+
+    def by_order(rows: DataFrame, keys: list[str], *totals: F.Column) -> DataFrame:
+        return rows.repartition("order_id").dropDuplicates(keys).groupBy("order_id").agg(*totals)
+
+    lines = by_order(
+        items.select("order_id", "order_item_id", "price", "freight_value"), ["order_id", "order_item_id"],
+        F.count(F.lit(1)).alias("lines"), F.sum(line_revenue()).cast("double").alias("revenue"),
+    )
+    paid = by_order(
+        payments.select("order_id", "payment_sequential", "payment_value"), ["order_id", "payment_sequential"],
+        money_total("payment_value").alias("paid"),
+    )
+    scores = by_order(
+        reviews.select("order_id", "review_id", "review_score"), ["order_id", "review_id"],
+        F.avg("review_score").alias("review_score"),
+    )
+    people = customers.select("customer_id", F.col("customer_unique_id").alias("person"))
+    bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    resolved = orders.dropDuplicates(["order_id"]).join(people.dropDuplicates(["customer_id"]), "customer_id")
+    return (
+        resolved.join(lines, "order_id", "left").join(paid, "order_id", "left").join(scores, "order_id", "left")
+        .select(
+            "order_id",
+            F.col("person").alias("customer_id"),
+            purchase_date().alias("date_key"),
+            "order_status",
+            F.coalesce("lines", F.lit(0)).alias("lines"),
+            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+            F.coalesce("paid", F.lit(0.0)).alias("paid"),
+            (F.timestamp_diff("SECOND", bought, delivered) / 86_400).alias("delivery_days"),
+            (delivered > F.col("order_estimated_delivery_date")).cast("int").alias("late"),
+            "review_score",
+        )
+    )
+
+
 # Reference SQL (DuckDB, raw tables as views) for the facts.
+FACT_ORDERS_SQL = """
+SELECT o.order_id, c.customer_unique_id AS customer_id,
+       CAST(o.order_purchase_timestamp AS DATE) AS date_key, o.order_status,
+       COALESCE(i.lines, 0) AS lines, COALESCE(i.revenue, 0) AS revenue, COALESCE(p.paid, 0) AS paid,
+       date_diff('second', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400 AS delivery_days,
+       CAST(o.order_delivered_customer_date > o.order_estimated_delivery_date AS INTEGER) AS late,
+       r.review_score
+FROM (SELECT DISTINCT * FROM purchase_orders) o
+JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM customers) c ON o.customer_id = c.customer_id
+LEFT JOIN (SELECT order_id, COUNT(*) AS lines,
+                  CAST(SUM(CAST(price AS DECIMAL(18,4)) + CAST(freight_value AS DECIMAL(18,4))) AS DOUBLE) AS revenue
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id) i ON o.order_id = i.order_id
+LEFT JOIN (SELECT order_id, CAST(SUM(CAST(payment_value AS DECIMAL(18,4))) AS DOUBLE) AS paid
+           FROM (SELECT DISTINCT * FROM order_payments) GROUP BY order_id) p ON o.order_id = p.order_id
+LEFT JOIN (SELECT order_id, AVG(review_score) AS review_score
+           FROM (SELECT DISTINCT review_id, order_id, review_score FROM order_reviews)
+           GROUP BY order_id) r ON o.order_id = r.order_id
+"""
+
 FACT_SALES_SQL = """
 SELECT i.order_id, i.order_item_id AS line_item_id, c.customer_unique_id AS customer_id,
        i.product_id, i.seller_id, CAST(o.order_purchase_timestamp AS DATE) AS date_key,

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -55,7 +56,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Warehouse tables: no column may hold a null once stored.
+# Warehouse tables: no column may hold a null once stored, but for an order's delivery and review.
 WAREHOUSE_SCHEMAS: dict[str, StructType] = {
     "dim_date": _schema(
         ("date_key", DT), ("year", S), ("quarter", I), ("month", I), ("day", I),
@@ -83,6 +84,13 @@ WAREHOUSE_SCHEMAS: dict[str, StructType] = {
         ("review_id", S), ("order_id", S), ("customer_id", S), ("review_score", I),
         ("review_date", DT), ("date_key", DT), nullable=False,
     ),
+    "fact_orders": StructType([
+        *_schema(
+            ("order_id", S), ("customer_id", S), ("date_key", DT), ("order_status", S),
+            ("lines", LongType()), ("revenue", D), ("paid", D), nullable=False,
+        ),
+        *_schema(("delivery_days", D), ("late", I), ("review_score", D)),
+    ]),
 }
 
 SORT_KEYS: dict[str, tuple[str, ...]] = {
@@ -93,9 +101,10 @@ SORT_KEYS: dict[str, tuple[str, ...]] = {
     "fact_sales": ("date_key", "order_id"),
     "fact_payments": ("date_key", "order_id", "payment_sequential"),
     "fact_reviews": ("date_key", "order_id", "review_id"),
+    "fact_orders": ("date_key", "order_id"),
 }
 
 # Facts are stored partitioned by the purchase year so that reports for one year read one
 # folder. The column exists only in storage; it is not part of the table schema above.
 PARTITION_COLUMN = "order_year"
-PARTITIONED_TABLES = ("fact_sales", "fact_payments", "fact_reviews")
+PARTITIONED_TABLES = ("fact_sales", "fact_payments", "fact_reviews", "fact_orders")
