@@ -465,6 +465,10 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return models.late_delivery_model(RawTables.open(spark, raw_dir))
 
 
+def delivery_time_estimate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return models.delivery_time_estimate(RawTables.open(spark, raw_dir))
+
+
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = models.SEGMENTS) -> DataFrame:
     return models.customer_segments_kmeans(_warehouse(spark, raw_dir), k)
 
