@@ -120,10 +120,10 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def apply_delivery(spark: SparkSession, raw_dir: str, root: str, number: int) -> DataFrame:
+def apply_delivery(spark: SparkSession, delivery_dir: str, root: str, number: int) -> DataFrame:
     """Bring the warehouse under ``root`` up to date with delivery ``number``, the raw exports in
-    ``raw_dir``; the rows that each table held after each delivery so far."""
-    raw = RawTables.open(spark, raw_dir)
+    ``delivery_dir``; the rows that each table held after each delivery so far."""
+    raw = RawTables.open(spark, delivery_dir)
     tables = {name: raw.table(name) for name in deliveries.DELIVERED}
     deliveries.apply_delivery(spark, root, number, tables, "starmart")
     return deliveries.row_counts(spark, root)

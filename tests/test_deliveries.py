@@ -14,7 +14,7 @@ from starmart.plans.facts import build_fact_payments, build_fact_sales
 from starmart.sources.raw import TABLE_ORDER
 from starmart.sources.schemas import RAW_SCHEMAS
 
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, raw_dir, rows_of
 
 DAY = dt.datetime(2018, 3, 5, 10)
 
@@ -112,3 +112,11 @@ def test_a_stopped_delivery_is_run_again(spark, tmp_path, monkeypatch):
     assert deliveries.apply_delivery(spark, root, 2, second)
     want = _built(_raw(spark, DELIVERIES[:2]))["fact_sales"]
     assert_same_rows(rows_of(deliveries.DeliveredWarehouse.current(spark, root).sales()), rows_of(want))
+
+
+def test_reports_from_a_delivered_export(spark, tmp_path):
+    export, root = raw_dir("odd"), str(tmp_path / "warehouse")
+    counts = jobs.apply_delivery(spark, export, root, 1).drop("delivery")
+    assert_same_rows(rows_of(counts), rows_of(jobs.refresh_warehouse(spark, export)))
+    for report in (jobs.revenue_by_state, jobs.payment_mix, jobs.category_revenue):
+        assert_same_rows(rows_of(report(spark, root)), rows_of(report(spark, export)))
