@@ -81,23 +81,23 @@ def _store(spark: SparkSession, raw_dir: str, name: str, table: DataFrame) -> Da
 
 # Table builds: each replaces its stored table and returns it.
 def build_dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "dim_customer", _warehouse(spark, raw_dir).table("dim_customer"))
+    return _store(spark, raw_dir, "dim_customer", RawWarehouse.of(spark, raw_dir).table("dim_customer"))
 
 
 def build_dim_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "dim_seller", _warehouse(spark, raw_dir).table("dim_seller"))
+    return _store(spark, raw_dir, "dim_seller", RawWarehouse.of(spark, raw_dir).table("dim_seller"))
 
 
 def build_dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "dim_product", _warehouse(spark, raw_dir).table("dim_product"))
+    return _store(spark, raw_dir, "dim_product", RawWarehouse.of(spark, raw_dir).table("dim_product"))
 
 
 def build_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "fact_sales", _warehouse(spark, raw_dir).table("fact_sales"))
+    return _store(spark, raw_dir, "fact_sales", RawWarehouse.of(spark, raw_dir).table("fact_sales"))
 
 
 def build_fact_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, raw_dir, "fact_payments", _warehouse(spark, raw_dir).table("fact_payments"))
+    return _store(spark, raw_dir, "fact_payments", RawWarehouse.of(spark, raw_dir).table("fact_payments"))
 
 
 def build_fact_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
