@@ -62,7 +62,8 @@ def current_table_writer(path: str, keys: Sequence[str]):
         if before:
             old = batch.sparkSession.read.parquet(version_path(path, before))
             rows = old.withColumn(BATCH_COLUMN, F.lit(0)).unionByName(rows)
-        save_replacing(keep_last(rows, keys, BATCH_COLUMN).coalesce(1), version_path(path, batch_id + 1))
+        # A shuffle: coalesce would run the whole last step of the stream in one task.
+        save_replacing(keep_last(rows, keys, BATCH_COLUMN).repartition(1), version_path(path, batch_id + 1))
 
     return write
 

@@ -108,3 +108,22 @@ def test_bounded_lateness_writes_each_finished_window_once(spark, tmp_path):
     assert dict(got.dtypes)["window_start"] == "timestamp_ntz"
     starts = sorted(r.window_start for r in got.collect())
     assert starts[0] == base and all(t.minute == 0 for t in starts)
+
+
+def _full_width_stages(spark, query):
+    """How many of a stream's stages ran with one task per shuffle partition."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    widths = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    return widths.count(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def test_daily_totals_are_merged_in_parallel(spark, tmp_path):
+    raw = RawTables(spark, raw_dir("sf0.001"))
+    raw.items.coalesce(1).write.parquet(str(tmp_path / "items" / "a"))
+    query = streaming.stream_daily_revenue(
+        spark, str(tmp_path / "items" / "*"), raw.orders, raw.customers,
+        str(tmp_path / "table"), str(tmp_path / "progress"),
+    )
+    # adding up days and merging them into the table
+    assert _full_width_stages(spark, query) == 1
