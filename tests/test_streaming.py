@@ -127,3 +127,13 @@ def test_daily_totals_are_merged_in_parallel(spark, tmp_path):
     )
     # adding up days and merging them into the table
     assert _full_width_stages(spark, query) == 1
+
+
+def test_hourly_counts_are_merged_in_parallel(spark, tmp_path):
+    raw = RawTables(spark, raw_dir("sf0.001"))
+    raw.orders.coalesce(1).write.parquet(str(tmp_path / "orders" / "a"))
+    query = streaming.stream_hourly_orders(
+        spark, str(tmp_path / "orders" / "*"), str(tmp_path / "table"), str(tmp_path / "progress")
+    )
+    # passing each order once; counting hours; merging them into the table
+    assert _full_width_stages(spark, query) == 3
