@@ -65,6 +65,17 @@ def test_recommendations_of_small_tables(spark):
     assert ("a", 1, "y", pytest.approx(8 / 21, abs=1e-6)) in found
 
 
+def test_recommendations_read_the_purchases_once(spark, tmp_path):
+    rows = [("a", "1", "x"), ("b", "2", "x"), ("b", "3", "y"), ("c", "4", "z"), ("c", "5", "x")]
+    path = str(tmp_path / "sales")
+    spark.createDataFrame(rows, SALES).write.parquet(path)
+    found = recommendations.recommend(spark.read.parquet(path), k=2)
+    assert {(r["customer_id"], r["rank"], r["product_id"]) for r in found.collect()} == {
+        ("a", 1, "y"), ("a", 2, "z"), ("b", 1, "z"), ("c", 1, "y")
+    }
+    assert "FileScan" not in found._jdf.queryExecution().toString()
+
+
 def has(sequence, wanted):
     days = iter(sequence)
     return all(any(set(w) <= set(day) for day in days) for w in wanted)
