@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from starmart import streaming
 from starmart.plans.facts import build_fact_sales
 from starmart.sources.raw import RawTables
+from starmart.sources.schemas import RAW_SCHEMAS
 
 from tests.conftest import assert_same_rows, raw_dir, rows_of
 
@@ -118,20 +121,34 @@ def _full_width_stages(spark, query):
     return widths.count(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _orders(spark, days=20):
+    """One delivered order a day."""
+    bought = [dt.datetime(2018, 1, 1, 9) + dt.timedelta(days=n) for n in range(days)]
+    rows = [(f"o{n}", "c", "delivered", t, t, t, t, t) for n, t in enumerate(bought)]
+    return spark.createDataFrame(rows, RAW_SCHEMAS["purchase_orders"]).coalesce(1)
+
+
 def test_daily_totals_are_merged_in_parallel(spark, tmp_path):
-    raw = RawTables(spark, raw_dir("sf0.001"))
-    raw.items.coalesce(1).write.parquet(str(tmp_path / "items" / "a"))
+    orders = _orders(spark)
+    people = spark.createDataFrame([("c", "person")], "customer_id string, customer_unique_id string")
+    lines = orders.selectExpr(
+        "order_id", "1 AS order_item_id", "'p' AS product_id", "'s' AS seller_id",
+        "order_purchase_timestamp AS shipping_limit_date", "10.0D AS price", "1.5D AS freight_value",
+    )
+    typed = [F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS["order_items"]]
+    lines.select(*typed).write.parquet(str(tmp_path / "items" / "a"))
+    table = str(tmp_path / "table")
     query = streaming.stream_daily_revenue(
-        spark, str(tmp_path / "items" / "*"), raw.orders, raw.customers,
-        str(tmp_path / "table"), str(tmp_path / "progress"),
+        spark, str(tmp_path / "items" / "*"), orders, people, table, str(tmp_path / "progress")
     )
+    totals = streaming.current_rows(spark, table).collect()
+    assert len(totals) == 20 and {(r.revenue, r.lines) for r in totals} == {(11.5, 1)}
     # adding up days and merging them into the table
     assert _full_width_stages(spark, query) == 1
 
 
 def test_hourly_counts_are_merged_in_parallel(spark, tmp_path):
-    raw = RawTables(spark, raw_dir("sf0.001"))
-    raw.orders.coalesce(1).write.parquet(str(tmp_path / "orders" / "a"))
+    _orders(spark).write.parquet(str(tmp_path / "orders" / "a"))
     query = streaming.stream_hourly_orders(
         spark, str(tmp_path / "orders" / "*"), str(tmp_path / "table"), str(tmp_path / "progress")
     )
