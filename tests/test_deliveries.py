@@ -120,3 +120,13 @@ def test_reports_from_a_delivered_export(spark, tmp_path):
     assert_same_rows(rows_of(counts), rows_of(jobs.refresh_warehouse(spark, export)))
     for report in (jobs.revenue_by_state, jobs.payment_mix, jobs.category_revenue):
         assert_same_rows(rows_of(report(spark, root)), rows_of(report(spark, export)))
+
+
+def test_only_orders_met_across_deliveries_are_joined_again(spark, tmp_path):
+    root, met = str(tmp_path / "warehouse"), []
+    for n in range(1, len(DELIVERIES) + 1):
+        deliveries.apply_delivery(spark, root, n, _raw(spark, DELIVERIES[n - 1 : n]))
+        ids = [spark.read.parquet(f"{root}/met/{side}/delivery={n}").select("order_id") for side in ("late", "again")]
+        met.append(tuple({r.order_id for r in rows.collect()} for rows in ids))
+    # o1 and o2 are completed after their lines came; o1 comes again, and a payment of o2 comes last.
+    assert met == [(set(), set()), ({"o1", "o2"}, set()), (set(), set()), ({"o1"}, {"o2"})]
