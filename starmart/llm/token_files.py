@@ -14,11 +14,13 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,21 +31,22 @@ from starmart.sources.storage import checkpointed
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
-DOCUMENTS_AT_ONCE = 256
-MOST_KNOWN_WORDS = 250_000
-STOPS = ".,;:!?"
-SPACE_RUN = re.compile(r" \s")
+TEXT_AT_ONCE = 4 << 20
+WORDS_AT_ONCE = 10_000
+MOST_KNOWN_WORDS = 400_000
+#: A space before white space or the end, in the syntax of Arrow's expressions.
+SPACE_RUN = r" (?:[\t-\r\x{85}\p{Z}]|\z)"
 WORD_START = re.compile(r"(?= \S)")
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, each word once.
+    """Encodes texts with a byte-level BPE tokenizer file, each distinct word of a group once.
 
     Byte-level BPE never joins a token over the space before a word, so a text's ids are those
-    of its words, each with the space before it. Known words keep their ids; the new words of a
-    group of texts are encoded together and told apart by the bytes that their tokens cover. A
-    stop behind letters is a token of its own, so such a word needs only its letters encoded. At
-    most ``most_words`` words are kept, the first ones met, which are the frequent ones.
+    of its words, each with the space before it. The new words of a group of texts are encoded
+    together and told apart by the bytes that their tokens cover. The first ``most_words`` words
+    met, which are the frequent ones, are known to later groups. Words and ids stay in Arrow
+    arrays, which take a tenth of the memory of Python objects.
     """
 
     def __init__(self, tokenizer_path: str, most_words: int = MOST_KNOWN_WORDS):
@@ -53,43 +56,51 @@ class TextEncoder:
         self.octets = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.octets[i] = len(token)  # one character stands for one byte
-        self.stops = {c: self._encode(c).tobytes() for c in STOPS}
         self.most_words = most_words
-        self.words: dict[str, bytes] = {}
+        self.words = pa.array([], pa.string())
+        self.ids = pa.array([], pa.large_binary())
 
-    def _encode(self, text: str) -> np.ndarray:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         # The batch call leaves out the offsets, which nobody reads here.
-        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, self.dtype)
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text as little-endian bytes of ``dtype``."""
-        split = [WORD_START.split(t) if SPACE_RUN.search(t) else None for t in texts]
-        split = [
-            t.split(" ") if s is None else [s[0], *(w[1:] for w in s[1:])]
-            for t, s in zip(texts, split, strict=True)
-        ]
-        first = [self._encode(words[0]).tobytes() if words[0] else b"" for words in split]
-        new = {w for words in split for w in words[1:]}.difference(self.words)
-        stops = [w for w in new if w[-1:] in STOPS and w[:-1].isalpha()]
-        new = list(new.difference(stops).union(w[:-1] for w in stops).difference(self.words))
-        if new:
-            ids = self._encode(" " + " ".join(new))
-            ends = np.cumsum([len(w.encode()) + 1 for w in new])
-            cuts = np.searchsorted(np.cumsum(self.octets[ids]), ends) + 1
-            data, size = ids.tobytes(), self.dtype.itemsize
-            start = 0
-            for word, end in zip(new, (cuts * size).tolist(), strict=True):
-                self.words[word] = data[start:end]
-                start = end
-        for word in stops:
-            self.words[word] = self.words[word[:-1]] + self.stops[word[-1]]
-        known = self.words.__getitem__
-        out = [a + b"".join(map(known, words[1:])) for a, words in zip(first, split, strict=True)]
-        if len(self.words) > self.most_words:
-            for word in (*new, *stops):
-                del self.words[word]
-        return out
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, self.dtype) for f in found]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word with a space before it."""
+        (ids,) = self._encode([" " + " ".join(words.to_pylist())])
+        ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
+        cuts = np.searchsorted(np.cumsum(self.octets[ids]), ends) + 1
+        offsets = np.concatenate([[0], cuts * self.dtype.itemsize])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, none of them null, as little-endian bytes of ``dtype``."""
+        split = split_words(texts)
+        first = pc.list_element(split, 0).dictionary_encode()
+        starts = [x.tobytes() for x in self._encode(first.dictionary.to_pylist())]
+        rest = pc.list_slice(split, 1)
+        coded = pa.concat_arrays([self.words, rest.flatten()]).dictionary_encode()[len(self.words) :]
+        words, ids = coded.dictionary, [self.ids]
+        for i in range(len(self.words), len(words), WORDS_AT_ONCE):
+            ids.append(self._encode_words(words.slice(i, WORDS_AT_ONCE)))
+        ids = pa.concat_arrays(ids)
+        if len(self.words) < self.most_words:
+            self.words, self.ids = words[: self.most_words], ids[: self.most_words]
+        ids = pa.ListArray.from_arrays(rest.offsets, ids.take(coded.indices))
+        ends = pc.binary_join(ids, pa.scalar(b"", pa.large_binary()))
+        return [starts[i] + e for i, e in zip(first.indices.to_pylist(), ends.to_pylist(), strict=True)]
+
+
+def split_words(texts: pa.Array) -> pa.Array:
+    """Each text cut at the spaces before its words; other white space stays with the word before."""
+    odd = pc.match_substring_regex(texts, SPACE_RUN)
+    plain = pc.split_pattern(texts.filter(pc.invert(odd)), " ")
+    if len(plain) == len(texts):
+        return plain
+    cut = [WORD_START.split(t) for t in texts.filter(odd).to_pylist()]
+    cut = pa.array([[first, *(w[1:] for w in rest)] for first, *rest in cut], plain.type)
+    return pa.concat_arrays([plain, cut]).take(pc.array_sort_indices(pc.array_sort_indices(odd)))
 
 
 @lru_cache(maxsize=1)
@@ -209,10 +220,12 @@ def write_token_files(
                 writer = SequenceWriter(sink, enc.dtype, length)
                 list_sink = system.open_output_stream(f"{inner}/{name}.documents.arrow")
                 listed = pa.ipc.new_file(list_sink, schema)
-            for start in range(0, b.num_rows, DOCUMENTS_AT_ONCE):
-                some = b.slice(start, DOCUMENTS_AT_ONCE)
-                sizes = []
-                for ids in enc.encode([t or "" for t in some.column(1).to_pylist()]):
+            texts = b.column(1).cast(pa.string()).fill_null("")
+            groups = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // TEXT_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), b.num_rows]
+            for start, stop in pairwise(cuts if b.num_rows else []):
+                some, sizes = b.slice(start, stop - start), []
+                for ids in enc.encode(texts[start:stop]):
                     writer.add(ids + end)
                     sizes.append(len(ids) // enc.dtype.itemsize + 1)
                 listed.write_batch(

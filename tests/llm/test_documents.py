@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +120,27 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, no_docs, tmp_pat
     assert token_files.read_token_files(spark, none).collect() == []
 
 
+@pytest.mark.parametrize("most_words", [0, 20, 100_000])
+def test_encoder_encodes_each_distinct_word_of_a_group_once(monkeypatch, most_words):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdeé本") for _ in range(6)) for _ in range(500)]
+    # Made up: every kind of white space, alone and in runs, beside words, stops and the end mark.
+    odd = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000", "it's", "a.", "12", "🙂", "<|endoftext|>", "b", " "]
+    plain = [" ".join(rng.choices(words, k=100)) for _ in range(2000)]
+    mixed = ["".join(rng.choices(odd, k=rng.randint(0, 12))) for _ in range(3000)]
+    encoder = token_files.TextEncoder(token_files.default_tokenizer(), most_words)
+    for group in (plain, mixed + plain[:9], [""], ["one"], plain[:50] + mixed[:500]):
+        want = encoder.tokenizer.encode_batch(group, add_special_tokens=False)
+        given, encode = [], encoder._encode
+        with monkeypatch.context() as m:
+            m.setattr(encoder, "_encode", lambda texts: given.extend(texts) or encode(texts))
+            found = encoder.encode(pa.array(group))
+        assert [np.frombuffer(f, encoder.dtype).tolist() for f in found] == [w.ids for w in want]
+        if group is plain:
+            assert sum(map(len, given)) <= 2 * sum(len(w) + 1 for w in words)
+    assert len(encoder.words) == len(encoder.ids) <= most_words
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rng = random.Random(1)
     common = {
