revenue_cube: count orders and buyers without repeating them for each level

Symptom: revenue_cube wrote far more to the shuffle than it read, and spilled where memory was short.
Evidence: each order and buyer was repeated for all eight levels in one aggregation: 7.4 million rows from 0.9 million, with 3,436 MB spilled from memory (550 MB on disk) on ten times the sf0.1 tables with a 1 GB heap.
Fix: mark the first row of each order and buyer per set of labels, add the marks up per combination of labels, and form the levels from those few rows.
Effect: at 1 GB of input CPU 1205 -> 599 s, shuffle 5.06 -> 3.29 GB, spill 2.42 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 64 -> 10 s, peak JVM execution memory of a task 1461 -> 705 MB; at 6 GB of input CPU 3690 -> 1800 s, shuffle 38.56 -> 22.95 GB, spill 3.65 -> 0.00 GB, read 4.32 -> 4.32 GB, longest task 290 -> 12 s, peak JVM execution memory of a task 5843 -> 1481 MB; with hot keys, at 1 GB of input CPU 1211 -> 586 s, shuffle 5.04 -> 3.27 GB, spill 2.43 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 66 -> 10 s, peak JVM execution memory of a task 1461 -> 705 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import line_revenue, money_sum
@@ -17,12 +17,17 @@ from starmart.plans.sql import money_sum as sql_sum
 from starmart.plans.warehouse import RawWarehouse, Warehouse
 
 
+# The labels of the cube, from the highest bit of grouping_id to the lowest.
+LABELS = ("state", "category_name", "quarter")
+
+
 def revenue_cube(wh: Warehouse) -> DataFrame:
     """Revenue, lines, orders and buyers by buyer state, category and quarter, at all eight levels of
     detail; a label that a level leaves out is null.
 
-    Lines are summed per order and product before the dimensions are joined, and again per order
-    and category before the levels multiply the rows."""
+    A distinct count at some level is the number of rows that are the first of their order or buyer
+    with the labels which that level keeps. These marks add up, so the levels are formed from one row
+    per combination of labels, and no order or buyer is repeated for each level."""
     quarter = F.concat_ws("-Q", "year", F.col("quarter").cast("string"))
     sales = wh.calendar_facts("sales").withColumn("quarter", quarter)
     lines = sales.groupBy("product_id", "customer_id", "order_id", "quarter").agg(
@@ -31,14 +36,36 @@ def revenue_cube(wh: Warehouse) -> DataFrame:
     labelled = lines.join(wh.dim_product().select("product_id", "category_name"), "product_id").join(
         wh.dim_customer().select("customer_id", "state"), "customer_id"
     )
-    orders = labelled.groupBy("state", "category_name", "quarter", "order_id", "customer_id").agg(
-        F.sum("amount").alias("amount"), F.sum("n").alias("n")
+    # The labels of each order, and those of each buyer.
+    ids = ("order_id", "customer_id")
+    rows = labelled.groupingSets([[*LABELS, i] for i in ids], *LABELS, *ids).agg(
+        F.sum("amount").alias("amount"), F.sum("n").alias("n"), F.grouping("customer_id").alias("is_order")
+    )
+    # Sorted by state, category and quarter, a row is the first with its state, or with its state and
+    # category, when the row before it differs in them. Sorting by category first and by quarter first
+    # serves the other levels. Levels are numbered as grouping_id does: a set bit for each label left out.
+    for labels in (LABELS, LABELS[1:] + LABELS[:1], LABELS[2:] + LABELS[:2]):
+        by_labels = Window.partitionBy(*ids).orderBy(*labels)
+        first, level = F.row_number().over(by_labels) == 1, 7
+        marks = {f"first_{level}": first}
+        for label in labels[:2]:
+            first |= ~F.lag(label).over(by_labels).eqNullSafe(F.col(label))
+            level -= 4 >> LABELS.index(label)
+            marks[f"first_{level}"] = first
+        rows = rows.withColumns(marks)
+    rows, levels = rows.withColumn("first_0", F.lit(True)), range(8)
+    order = F.col("is_order") == 1
+    sums = rows.groupBy(*LABELS).agg(
+        F.sum(F.when(order, F.col("amount"))).alias("amount"),
+        F.sum(F.when(order, F.col("n"))).alias("n"),
+        *(F.count_if(order & F.col(f"first_{level}")).alias(f"orders_{level}") for level in levels),
+        *(F.count_if(~order & F.col(f"first_{level}")).alias(f"customers_{level}") for level in levels),
     )
-    return orders.cube("state", "category_name", "quarter").agg(
+    return sums.cube(*LABELS).agg(
         money_sum("amount").alias("revenue"),
         F.sum("n").alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.array(*(F.sum(f"orders_{level}") for level in levels))[F.grouping_id()].alias("orders"),
+        F.array(*(F.sum(f"customers_{level}") for level in levels))[F.grouping_id()].alias("customers"),
     ).where("lines is not null")
 
 
