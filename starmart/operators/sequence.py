@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.storage import checkpointed
@@ -12,7 +12,7 @@ from starmart.sources.storage import checkpointed
 
 def neighbours(
     df: DataFrame, group: str, order: str, cols: Sequence[str],
-    prev: str = "_prev", next_: str = "_next",
+    prev: str = "_prev", next_: str = "_next", part: str | None = None,
 ) -> DataFrame:
     """Add structs ``prev`` and ``next_`` holding ``order`` and ``cols`` of the previous and
     next row of the same ``group`` by ``order`` (null at either end of the group).
@@ -23,22 +23,35 @@ def neighbours(
     and last row of each partition take their outer neighbour from the edge rows of the
     adjacent non-empty partitions (two rows per partition, a small broadcast). ``order``
     must be unique within a group.
+
+    With ``part`` the result keeps each row's partition number under that name. A second call with
+    it, on some rows of that result and with the same ``group`` and ``order``, leaves them where they are.
     """
     keep = [order, *[c for c in cols if c != order]]
-    # The partition-tagged rows are saved once (a reliable checkpoint): the branches below
-    # then read the same tags, whatever sampling or partition coalescing a recomputation
-    # would pick, and a lost executor costs a re-read.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = checkpointed(
-        df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id())
-    )
-    here = F.struct(*[F.col(c) for c in keep])
+    columns = [c for c in df.columns if c != part]
+    if part in df.columns:
+        rows = df.withColumnRenamed(part, "_part")
+    else:
+        # The partition-tagged rows are saved once (a reliable checkpoint): the branches below
+        # then read the same tags, whatever sampling or partition coalescing a recomputation
+        # would pick, and a lost executor costs a re-read.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = checkpointed(
+            df.repartitionByRange(n, group, order).withColumn("_part", F.spark_partition_id())
+        )
     w = Window.partitionBy("_part", group).orderBy(order)
-    inside = part.withColumn("_p", F.lag(here).over(w)).withColumn("_n", F.lead(here).over(w))
 
+    def beside(step) -> Column:
+        # Column by column: a struct of them would be shuffled beside the columns themselves.
+        values = F.struct(*[step(F.col(c)).over(w).alias(c) for c in keep])
+        return F.when(step(F.lit(True)).over(w), values)
+
+    inside = rows.withColumn("_p", beside(F.lag)).withColumn("_n", beside(F.lead))
+
+    here = F.struct(*[F.col(c) for c in keep])
     key = F.struct(F.col(group).alias("g"), F.col(order).alias("o"))
     edge_row = F.struct(F.col(group).alias("g"), F.col(order).alias("o"), here.alias("v"))
-    edges = part.groupBy("_part").agg(
+    edges = rows.groupBy("_part").agg(
         F.min_by(edge_row, key).alias("_first"), F.max_by(edge_row, key).alias("_last")
     )
     across = Window.orderBy("_part")
@@ -58,4 +71,5 @@ def neighbours(
     next_col = F.when(
         is_last & (F.col("_after.g") == F.col(group)), F.col("_after.v")
     ).otherwise(F.col("_n"))
-    return j.select(*df.columns, prev_col.alias(prev), next_col.alias(next_))
+    kept = [F.col("_part").alias(part)] if part else []
+    return j.select(*columns, *kept, prev_col.alias(prev), next_col.alias(next_))

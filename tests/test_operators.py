@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from starmart.operators import global_rank, keep_last, top_k
 
+from tests.conftest import raw_dir
+
 
 def test_keep_last_picks_the_last_row_whatever_the_split(spark):
     rnd = random.Random(3)
@@ -118,3 +122,41 @@ def test_neighbours_skip_empty_partitions(spark):
     assert got[("a", 9)] == ((5, 11), None)
     assert got[("b", 2)] == (None, None)
     assert got[("c", 1)] == (None, None)
+
+
+def test_neighbours_of_the_rows_left_are_found_in_place(spark, monkeypatch):
+    from pyspark.sql import Window
+
+    from starmart.operators import sequence
+
+    saved = []
+    monkeypatch.setattr(sequence, "checkpointed", lambda df: saved.append(1) or df.localCheckpoint())
+    data = [("hot", i, i % 3) for i in range(600)] + [(f"g{i % 40}", i, i % 5) for i in range(400)]
+    data += [(None, 1, 1), (None, 2, 2), ("null", None, 1), ("null", 3, None), ("once", 7, 2)]
+    df = spark.createDataFrame(data, "g string, t int, v int").repartition(5)
+    left = (F.col("t").isNull() | (F.col("t") < 100) | (F.col("t") > 450)) & F.col("v").isNotNull()
+    found = sequence.neighbours(df, "g", "t", ["v"], part="range")
+    assert found.columns == ["g", "t", "v", "range", "_prev", "_next"]
+    assert found.select("range").distinct().count() > 1
+    found = sequence.neighbours(found.drop("_prev", "_next").where(left), "g", "t", ["v"], part="range")
+    w = Window.partitionBy("g").orderBy("t")
+    here = F.struct("t", "v")
+    want = df.where(left).select("g", "t", "v", F.lag(here).over(w), F.lead(here).over(w))
+    assert Counter(map(tuple, found.drop("range").collect())) == Counter(map(tuple, want.collect()))
+    assert len(saved) == 1
+
+
+def test_address_history_arranges_records_once(spark, monkeypatch):
+    from starmart.operators import sequence
+    from starmart.plans.customers import customer_address_history
+    from starmart.sources.raw import RawTables
+
+    saved = []
+    monkeypatch.setattr(sequence, "checkpointed", lambda df: saved.append(1) or df.localCheckpoint())
+    raw = RawTables(spark, raw_dir("sf0.001"))
+    people = raw.unordered("customers").select("customer_unique_id")
+    joined = people.join(customer_address_history(raw.customers, raw.orders), "customer_unique_id")
+    joined.collect()
+    assert len(saved) == 1
+    plan = joined._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(_part#\d+, customer_unique_id", plan)) == 1
